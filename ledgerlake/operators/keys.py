@@ -26,9 +26,9 @@ def assign_keys(
     return keyed.select(key, *[c for c in df.columns if c != key])
 
 
-def next_key(table: DataFrame | None, key: str) -> Column:
-    """Greatest existing key plus one (1 for an empty or missing table), as a literal."""
+def next_key(table: DataFrame | None, key: str) -> int:
+    """Greatest existing key plus one (1 for an empty or missing table)."""
     if table is None:
-        return F.lit(1)
+        return 1
     top = table.agg(F.max(key)).first()[0]
-    return F.lit(int(top or 0) + 1)
+    return int(top or 0) + 1

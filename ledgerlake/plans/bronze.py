@@ -16,6 +16,8 @@ Loading a batch into an existing table is an upsert (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,11 @@ def bronze_columns(spec: FeedSpec) -> list[str]:
     return [*spec.column_names, SOURCE_FILE_NAME, FILE_ROW_NUMBER, RECORD_HASH]
 
 
-def parse_landed(landed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed feed columns, lineage, fingerprint and a parse-error flag per landed row."""
+def parse_landed(landed: DataFrame, spec: FeedSpec, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed feed columns, lineage, fingerprint and a parse-error flag per landed row.
+
+    ``carry`` names extra columns (such as a batch tag) passed through as they are.
+    """
     text: dict[str, Column] = {c: clean_field(F.col(c)) for c in spec.column_names}
     typed = parsed_columns(spec, text)
     return landed.select(
@@ -49,14 +54,15 @@ def parse_landed(landed: DataFrame, spec: FeedSpec) -> DataFrame:
         F.col(FILE_ROW).cast("bigint").alias(FILE_ROW_NUMBER),
         strict_hash(text[spec.key], text["created_at"], text["updated_at"]).alias(RECORD_HASH),
         parse_error(spec, text, typed).alias(PARSE_ERROR),
+        *carry,
     )
 
 
-def pick_per_key(parsed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Parsed rows without errors, one per business key."""
+def pick_per_key(parsed: DataFrame, spec: FeedSpec, within: Sequence[str] = ()) -> DataFrame:
+    """Parsed rows without errors, one per business key (per ``within`` group, if given)."""
     ok = parsed.where(~F.col(PARSE_ERROR)).drop(PARSE_ERROR)
     return keep_latest(
-        ok, [spec.key], latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER)
+        ok, [*within, spec.key], latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER)
     )
 
 
@@ -84,3 +90,42 @@ def file_load_stats(parsed: DataFrame) -> DataFrame:
         F.count_if(err).alias("rows_failed"),
         F.min(F.when(err, F.col(FILE_ROW_NUMBER))).alias("first_failed_row"),
     )
+
+
+def bronze_table(spark, landing_dir: str, feed: str) -> DataFrame:
+    """The bronze table one load of every landed row of ``feed`` builds from empty."""
+    from ledgerlake.sources.feeds import FEEDS
+    from ledgerlake.sources.landing import read_landed_text
+
+    spec = FEEDS[feed]
+    return bronze_batch(read_landed_text(spark, landing_dir, spec), spec)
+
+
+def bronze_customers(spark, landing_dir: str) -> DataFrame:
+    """Bronze customers: one typed, lineage-stamped row per customer id."""
+    return bronze_table(spark, landing_dir, "customers")
+
+
+def bronze_accounts(spark, landing_dir: str) -> DataFrame:
+    """Bronze accounts: one typed, lineage-stamped row per account id."""
+    return bronze_table(spark, landing_dir, "accounts")
+
+
+def bronze_securities(spark, landing_dir: str) -> DataFrame:
+    """Bronze securities: one row per security id; a bad maturity date becomes NULL."""
+    return bronze_table(spark, landing_dir, "securities")
+
+
+def bronze_trades(spark, landing_dir: str) -> DataFrame:
+    """Bronze trades: one typed, lineage-stamped row per trade id."""
+    return bronze_table(spark, landing_dir, "trades")
+
+
+def bronze_cash_transactions(spark, landing_dir: str) -> DataFrame:
+    """Bronze cash transactions: one row per cash transaction id."""
+    return bronze_table(spark, landing_dir, "cash_transactions")
+
+
+def bronze_market_prices(spark, landing_dir: str) -> DataFrame:
+    """Bronze market prices: one row per price id; ISO price dates accepted."""
+    return bronze_table(spark, landing_dir, "market_prices")

@@ -393,3 +393,79 @@ def rule_outcomes(changes: DataFrame, spec: SilverSpec) -> DataFrame:
         "reason_code",
         *[F.col(c).cast("bigint") for c in ("passed", "failed", "unknown", "first_failure")],
     )
+
+
+def silver_table(spark, landing_dir: str, feed: str) -> DataFrame:
+    """Silver rows of a one-batch load: every bronze row taken as new."""
+    from ledgerlake.plans.bronze import bronze_table
+
+    spec = SILVER_SPECS[feed]
+    return valid_rows(evaluate(bronze_table(spark, landing_dir, feed), spec), spec)
+
+
+def rejects_table(spark, landing_dir: str, feed: str) -> DataFrame:
+    """Quarantined rows of a one-batch load, with the first failing rule's code."""
+    from ledgerlake.plans.bronze import bronze_table
+
+    spec = SILVER_SPECS[feed]
+    return rejected_rows(evaluate(bronze_table(spark, landing_dir, feed), spec), spec)
+
+
+def silver_customers(spark, landing_dir: str) -> DataFrame:
+    """Valid customers, deduplicated on tax id (else email), with a surrogate key."""
+    return silver_table(spark, landing_dir, "customers")
+
+
+def silver_accounts(spark, landing_dir: str) -> DataFrame:
+    """Valid accounts, deduplicated on account number."""
+    return silver_table(spark, landing_dir, "accounts")
+
+
+def silver_securities(spark, landing_dir: str) -> DataFrame:
+    """Valid securities, deduplicated on the upper-cased ISIN."""
+    return silver_table(spark, landing_dir, "securities")
+
+
+def silver_trades(spark, landing_dir: str) -> DataFrame:
+    """Valid trades, deduplicated on trade id."""
+    return silver_table(spark, landing_dir, "trades")
+
+
+def silver_cash_transactions(spark, landing_dir: str) -> DataFrame:
+    """Valid cash transactions, deduplicated on reference number."""
+    return silver_table(spark, landing_dir, "cash_transactions")
+
+
+def silver_market_prices(spark, landing_dir: str) -> DataFrame:
+    """Valid prices, one per security and price date."""
+    return silver_table(spark, landing_dir, "market_prices")
+
+
+def rejects_customers(spark, landing_dir: str) -> DataFrame:
+    """Customers failing email, phone or tax-id checks."""
+    return rejects_table(spark, landing_dir, "customers")
+
+
+def rejects_accounts(spark, landing_dir: str) -> DataFrame:
+    """Accounts failing currency, closing-date or account-number checks."""
+    return rejects_table(spark, landing_dir, "accounts")
+
+
+def rejects_securities(spark, landing_dir: str) -> DataFrame:
+    """Securities failing ISIN, currency, maturity, face-value, exchange or name checks."""
+    return rejects_table(spark, landing_dir, "securities")
+
+
+def rejects_trades(spark, landing_dir: str) -> DataFrame:
+    """Trades failing type, quantity, price, settlement, currency, id or status checks."""
+    return rejects_table(spark, landing_dir, "trades")
+
+
+def rejects_cash_transactions(spark, landing_dir: str) -> DataFrame:
+    """Cash transactions failing currency, amount, status or reference checks."""
+    return rejects_table(spark, landing_dir, "cash_transactions")
+
+
+def rejects_market_prices(spark, landing_dir: str) -> DataFrame:
+    """Prices failing currency, range, value, FX-rate, id or date checks."""
+    return rejects_table(spark, landing_dir, "market_prices")
