@@ -32,6 +32,16 @@ def store(c: Column, type_name: str) -> Column:
     return F.round(c, scale).cast(type_name)
 
 
+def store_percent(c: Column) -> Column:
+    """Round a percentage half-up to 4 places; NULL when it cannot fit ``decimal(10,4)``.
+
+    Weights in an account whose signed total is near zero can reach millions
+    of percent; such a value is reported as unknown rather than failing the
+    whole load.
+    """
+    return F.round(c, 4).try_cast(PERCENT)
+
+
 def exact_gross(quantity: Column, price: Column) -> Column:
     return (quantity * price).cast(EXACT_GROSS)
 

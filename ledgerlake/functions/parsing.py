@@ -18,35 +18,28 @@ _DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 _ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
-def parse_timestamp(c: Column) -> Column:
-    """``M/d/yyyy H:mm`` text to TIMESTAMP_NTZ, NULL when it does not parse.
+def _rewrite_then_cast(c: Column, pattern: str, iso_template: str, type_name: str) -> Column:
+    """Rewrite text matching ``pattern`` as ISO text and cast it; NULL otherwise.
 
-    Built from the matched parts, so the result never depends on the session
-    time zone (no daylight-saving gaps).
+    The ``|^.*$`` branch turns any non-matching text into an empty template
+    (such as ``"-- :"``) that never casts, so one regex pass both checks and
+    rewrites. The cast builds the value from its parts, so the result does not
+    depend on the session time zone, and impossible dates give NULL.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _TS_PATTERN, i).cast("int")
-
-    return F.when(
-        c.rlike(_TS_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
-    )
+    body = pattern[1:-1]
+    return F.regexp_replace(c, f"^{body}$|^.*$", iso_template).try_cast(type_name)
 
 
-def _make_date(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(y), part(m), part(d), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(pattern), F.to_date(ts))
+def parse_timestamp(c: Column) -> Column:
+    """``M/d/yyyy H:mm`` text to TIMESTAMP_NTZ, NULL when it does not parse."""
+    return _rewrite_then_cast(c, _TS_PATTERN, "$3-$1-$2 $4:$5", "timestamp_ntz")
 
 
 def parse_date(c: Column, iso: bool = False) -> Column:
     """``M/d/yyyy`` text to DATE (optionally also ``yyyy-MM-dd``); NULL if invalid."""
-    us = _make_date(c, _DATE_PATTERN, 3, 1, 2)
+    us = _rewrite_then_cast(c, _DATE_PATTERN, "$3-$1-$2", "date")
     if iso:
-        return F.coalesce(us, _make_date(c, _ISO_DATE_PATTERN, 1, 2, 3))
+        return F.coalesce(us, _rewrite_then_cast(c, _ISO_DATE_PATTERN, "$1-$2-$3", "date"))
     return us
 
 

@@ -25,6 +25,7 @@ from ledgerlake.functions.money import (
     exact_term,
     ratio,
     store,
+    store_percent,
 )
 from ledgerlake.operators.dedup import keep_latest
 
@@ -130,7 +131,7 @@ def value_positions(totals: DataFrame) -> DataFrame:
         store(price, PRICE).alias("market_price"),
         store(value, AMOUNT).alias("market_value"),
         store(gain, AMOUNT).alias("unrealized_gain_loss"),
-        store(ratio(gain, cost, 100), PERCENT).alias("unrealized_gain_loss_pct"),
+        store_percent(ratio(gain, cost, 100)).alias("unrealized_gain_loss_pct"),
         F.col("price_currency").alias("base_currency"),
         value.alias("_exact_value"),
     )
@@ -146,7 +147,7 @@ def portfolio_weights(valued: DataFrame, account: str) -> DataFrame:
     totals = valued.groupBy(account).agg(F.sum("_exact_value").alias("_account_value"))
     return valued.join(totals, account, "left").withColumn(
         "portfolio_weight_pct",
-        store(ratio(F.col("_exact_value"), F.col("_account_value"), 100), PERCENT),
+        store_percent(ratio(F.col("_exact_value"), F.col("_account_value"), 100)),
     )
 
 

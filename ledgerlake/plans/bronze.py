@@ -59,11 +59,15 @@ def parse_landed(landed: DataFrame, spec: FeedSpec, carry: Sequence[str] = ()) -
 
 
 def pick_per_key(parsed: DataFrame, spec: FeedSpec, within: Sequence[str] = ()) -> DataFrame:
-    """Parsed rows without errors, one per business key (per ``within`` group, if given)."""
-    ok = parsed.where(~F.col(PARSE_ERROR)).drop(PARSE_ERROR)
-    return keep_latest(
-        ok, [*within, spec.key], latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER)
-    )
+    """Parsed rows without errors, one per business key (per ``within`` group, if given).
+
+    Rows with parse errors rank last inside their key and are dropped after
+    the ranking: a key whose first row is an error has no valid row at all.
+    Filtering after the window keeps the optimizer from evaluating the whole
+    parse a second time inside a pushed-down filter.
+    """
+    order = [F.col(PARSE_ERROR).asc(), *latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER)]
+    return keep_latest(parsed, [*within, spec.key], order).where(~F.col(PARSE_ERROR)).drop(PARSE_ERROR)
 
 
 def bronze_batch(landed: DataFrame, spec: FeedSpec) -> DataFrame:

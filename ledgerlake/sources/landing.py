@@ -27,10 +27,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores before CPU-heavy parsing.
+
+    A large landing table splits into many more partitions than cores and is
+    returned as it is; only a table of a few row groups is redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed_text(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     """The landed text of one feed, as stored in the landing table."""
-    return read_table(spark, root, spec.raw_table).select(
-        *spec.column_names, SOURCE_FILE, FILE_ROW
+    return spread(
+        read_table(spark, root, spec.raw_table).select(*spec.column_names, SOURCE_FILE, FILE_ROW)
     )
 
 
