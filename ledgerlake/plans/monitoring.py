@@ -194,9 +194,10 @@ def feed_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-# Relative standard error of the distinct-count sketch: 2% keeps the
-# estimate within 5% of the exact count at 95% confidence.
-PROFILE_RSD = 0.02
+# Relative standard error asked of the distinct-count sketch. 2.5% gives
+# 2,048 registers (an actual error of about 2.3%), which keeps the estimate
+# within 5% of the exact count at 95% confidence.
+PROFILE_RSD = 0.025
 
 
 def feed_profile_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
