@@ -1,9 +1,10 @@
 """Gold tables of a one-batch load, and the portfolio reports built on them.
 
-The dimension and fact builders run as one lazy plan each. Reports that read
-a surrogate key through two paths (the position snapshot and everything on
-top of it) first write the dimensions and the trade fact to a run folder,
-which fixes the keys every later join sees.
+The dimension and fact builders run as one lazy plan each. Surrogate keys
+are assigned per partition, so a dimension that a later plan reads through
+two paths (the trade fact's key lookup and a report's join back to the
+dimension) is first written to a run folder, which fixes the keys both
+paths see; dimensions read once stay lazy.
 """
 
 from __future__ import annotations
@@ -85,24 +86,29 @@ class GoldTables:
         return gold.position_rows(self.fact_trade, self.dim_security, self.prices, as_of)
 
 
-def written_gold(spark: SparkSession, landing_dir: str) -> GoldTables:
-    """Dimensions and trade fact of a one-batch load, written to a run folder and read back."""
+def written_gold(spark: SparkSession, landing_dir: str, pinned: tuple[str, ...] = ("dim_security",)) -> GoldTables:
+    """Gold tables of a one-batch load, with the dimensions in ``pinned`` written first.
+
+    A dimension read by two branches of a later plan (the trade fact's key
+    lookup and a report's join back) is written and read back so both see
+    the same surrogate keys; the others stay lazy and are read once.
+    """
     root = new_workspace(spark, "gold")
 
     def pin(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    dims = {name: pin(name, dimension(spark, landing_dir, spec)) for name, spec in gold.DIMENSIONS.items()}
-    ft = pin(
-        "fact_trade",
-        gold.load_fact_trade(
-            None,
-            silver_table(spark, landing_dir, "trades"),
-            dims["dim_account"],
-            dims["dim_customer"],
-            dims["dim_security"],
-        ),
+    dims = {}
+    for name, spec in gold.DIMENSIONS.items():
+        dim = dimension(spark, landing_dir, spec)
+        dims[name] = pin(name, dim) if name in pinned else dim
+    ft = gold.load_fact_trade(
+        None,
+        silver_table(spark, landing_dir, "trades"),
+        dims["dim_account"],
+        dims["dim_customer"],
+        dims["dim_security"],
     )
     return GoldTables(
         dims["dim_customer"], dims["dim_account"], dims["dim_security"], ft,
@@ -121,7 +127,7 @@ def _total(c) -> F.Column:
 
 def customer_portfolio_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per customer key: positions, total cost, market value and unrealised gain."""
-    g = written_gold(spark, landing_dir)
+    g = written_gold(spark, landing_dir, pinned=("dim_security", "dim_customer"))
     pos = g.positions()
     cus = g.dim_customer.select("customer_sk", "customer_id")
     return (
