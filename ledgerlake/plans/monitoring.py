@@ -100,8 +100,13 @@ def pending_file_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     # One row per (feed, folder): bounded by the number of feeds and folders.
     folders = landed.select("feed_name", F.split_part("file_path", F.lit("/"), F.lit(1)).alias("folder")).distinct()
     paths = loaded.select("file_path").distinct()
+    # "Starts with the folder" as an equi-join on the first character plus the
+    # exact prefix test, so the join is hashed rather than nested.
+    prefix_match = (F.substring(paths["file_path"], 1, 1) == F.substring(folders["folder"], 1, 1)) & paths[
+        "file_path"
+    ].startswith(folders["folder"])
     loaded_counts = (
-        paths.join(F.broadcast(folders), paths["file_path"].startswith(folders["folder"]), "inner")
+        paths.join(F.broadcast(folders), prefix_match, "inner")
         .groupBy("feed_name")
         .agg(F.countDistinct("file_path").alias("loaded_names"))
     )
