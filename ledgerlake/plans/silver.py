@@ -333,17 +333,26 @@ def standardise(changes: DataFrame, spec: SilverSpec) -> DataFrame:
     )
 
 
-def deduplicate(std: DataFrame, spec: SilverSpec) -> DataFrame:
-    """One row per dedup key: the latest, with file name and line as tiebreak."""
+def deduplicate(std: DataFrame, spec: SilverSpec, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per dedup key (per ``within`` group): the latest, file name and line as tiebreak."""
     return keep_latest(
-        std, spec.dedup_keys(), latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER)
+        std,
+        [*within, *spec.dedup_keys()],
+        latest_first("updated_at", SOURCE_FILE_NAME, FILE_ROW_NUMBER),
     )
 
 
-def evaluate(changes: DataFrame, spec: SilverSpec, keep_flags: bool = False) -> DataFrame:
-    """Standardised, deduplicated rows with ``dq_status`` and ``rejection_reason``."""
+def evaluate(
+    changes: DataFrame, spec: SilverSpec, keep_flags: bool = False, within: tuple[str, ...] = ()
+) -> DataFrame:
+    """Standardised, deduplicated rows with ``dq_status`` and ``rejection_reason``.
+
+    ``within`` names columns that separate independent batches, so many
+    batches are cleaned in one pass exactly as each would be alone.
+    """
     rules = spec.rules()
-    staged = classify(with_rule_flags(deduplicate(standardise(changes, spec), spec), rules), rules)
+    deduped = deduplicate(standardise(changes, spec), spec, within)
+    staged = classify(with_rule_flags(deduped, rules), rules)
     return staged if keep_flags else drop_flags(staged, rules)
 
 
