@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import (
@@ -140,12 +140,13 @@ def value_positions(totals: DataFrame) -> DataFrame:
 def portfolio_weights(valued: DataFrame, account: str) -> DataFrame:
     """Market value as a percentage of the account's total; NULL when the total is 0.
 
-    Totals come from a grouped sum joined back on the account, so a large
-    account is pre-aggregated and the join can be split by adaptive skew
-    handling, unlike a window over one account.
+    ``valued`` holds one row per holding, so an account's window has at most
+    one row per security however many trades the account made. The total is
+    a sum over that window: one shuffle by account, and the plan that built
+    the holdings runs once (a grouped total joined back would run it twice).
     """
-    totals = valued.groupBy(account).agg(F.sum("_exact_value").alias("_account_value"))
-    return valued.join(totals, account, "left").withColumn(
+    total = F.sum("_exact_value").over(Window.partitionBy(account))
+    return valued.withColumn("_account_value", total).withColumn(
         "portfolio_weight_pct",
         store_percent(ratio(F.col("_exact_value"), F.col("_account_value"), 100)),
     )
