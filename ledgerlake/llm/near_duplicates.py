@@ -13,6 +13,8 @@ are formed:
 * a shingle that no other candidate has lies in no intersection. Its count
   bounds a document's similarity to all others from above, and drops most
   pairs without a comparison;
+* each set has a 256-bit parity map. Sets that are similar enough differ in few
+  shingles, and so in no more bits;
 * each group first compares its members with one hub, the member with the
   smallest share of such shingles. Only members that are still in different
   components are then compared with each other.
@@ -101,24 +103,34 @@ def _table_rows(classes: DataFrame, count: int) -> DataFrame:
     return classes.select("node", F.explode(keys).alias("key"))
 
 
+PARITY = [f"parity{k}" for k in range(4)]
+
+
 def _full_sets(docs: DataFrame, chosen: DataFrame, settings: Settings) -> DataFrame:
-    """(node, shingles) of the chosen classes, read again from one document of each."""
+    """(node, shingles, parity map) of the chosen classes, read again from one document of each."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for first, sets in shingle_sets(part.column(1), settings.shingle):
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, len(sets)), lists], names=["node", "shingles"])
+                ends, every = np.cumsum([0, *map(len, sets)]), np.concatenate(sets)
+                lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(every.view(np.int64)))
+                bit, at = np.uint64(1) << (every & np.uint64(63)), every >> np.uint64(6) & np.uint64(3)
+                parity = [np.bitwise_xor.reduceat(np.where(at == k, bit, np.uint64(0)), ends[:-1]) for k in range(4)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).slice(first, len(sets)), lists, *(pa.array(p.view(np.int64)) for p in parity)],
+                    names=["node", "shingles", *PARITY],
+                )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("member"), "text").join(chosen.select("node", "member"), "member")
-    return texts.select("node", "text").mapInArrow(batches, "node long, shingles array<long>")
+    return texts.select("node", "text").mapInArrow(batches, "node long, shingles array<long>, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether two classes can reach the similarity, given their sizes and the shingles that others have too."""
+    """Whether two classes can reach the similarity, given their sizes, the shingles that others have too, and the maps."""
     most = F.least(f"{a}.shared", f"{b}.shared")
-    return 100 * most >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - most)
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    differing = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY), F.lit(0))
+    return (100 * most >= percent * (total - most)) & ((100 + percent) * differing <= (100 - percent) * total)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,13 +173,13 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         .agg(F.count("*").alias("alone"))
     )
     sizes = work.write(
-        candidates.join(alone, "node", "left")
-        .select("node", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
+        candidates.join(sets.select("node", *PARITY), "node").join(alone, "node", "left")
+        .select("node", "n_shingles", *PARITY, (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
         .where(100 * F.col("shared") >= settings.percent * F.col("n_shingles"))
     )
     members = work.write(met.join(sizes, "node"))
     hubs = members.groupBy("key").agg(
-        F.min_by(F.struct("node", "n_shingles", "shared"), F.struct(F.col("n_shingles") - F.col("shared"), "node")).alias("hub")
+        F.min_by(F.struct("node", "n_shingles", "shared", *PARITY), F.struct(F.col("n_shingles") - F.col("shared"), "node")).alias("hub")
     ).select("key", "hub.*")
     first = (
         members.alias("m").join(hubs.alias("h"), "key")
