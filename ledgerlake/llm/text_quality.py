@@ -38,6 +38,7 @@ class Settings:
     buckets: int = 1 << 16
     dimensions: int = 16
     around: int = 2
+    least_seen: int = 5
     hidden: int = 24
     documents_per_class: int = 3000
     steps: int = 600
@@ -60,13 +61,18 @@ def _tokens(part: words.Slice, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_vectors(texts: pa.Array, settings: Settings) -> np.ndarray:
-    """Random-indexing vectors of unit length by token bucket; a bucket that never occurs has a zero vector."""
+    """Random-indexing vectors of unit length by token bucket.
+
+    A bucket with fewer than ``least_seen`` tokens has a zero vector, so texts
+    used in training look like new ones, whose rare words were never seen.
+    """
     rng = np.random.default_rng(settings.seed)
     shape = (settings.buckets, settings.dimensions)
     index = rng.choice(np.array([-1, 0, 0, 0, 1], np.float32), shape)
-    sums = np.zeros(shape)
+    sums, seen = np.zeros(shape), np.zeros(settings.buckets, np.int64)
     for part in words.slices(texts):
         token, rows = _tokens(part, settings.buckets)
+        seen += np.bincount(token, minlength=settings.buckets)
         row = np.repeat(np.arange(len(part)), np.diff(rows))
         for gap in range(1, settings.around + 1):
             a, b = token[:-gap], token[gap:]
@@ -74,6 +80,7 @@ def word_vectors(texts: pa.Array, settings: Settings) -> np.ndarray:
             a, b = a[same], b[same]
             for j in range(settings.dimensions):
                 sums[:, j] += np.bincount(a, index[b, j], settings.buckets) + np.bincount(b, index[a, j], settings.buckets)
+    sums[seen < settings.least_seen] = 0
     return (sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))).astype(np.float32)
 
 
