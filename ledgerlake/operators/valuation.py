@@ -23,9 +23,10 @@ from ledgerlake.functions.money import (
     QUANTITY,
     exact_gross,
     exact_term,
-    ratio,
+    TOTAL,
+    percentage,
+    share_of,
     store,
-    store_percent,
 )
 from ledgerlake.operators.dedup import keep_latest
 
@@ -114,12 +115,9 @@ def value_positions(totals: DataFrame) -> DataFrame:
     ``price_currency`` (NULL when unpriced) next to the totals.
     """
     net = F.col("net_quantity").cast(QUANTITY)
-    # Average buy price at 10 places, NULL without buys.
-    avg = F.when(
-        F.col("_buys") > 0,
-        F.try_divide(F.col("buy_gross"), F.col("total_buy_quantity")),
-    ).cast("decimal(22,10)")
-    cost = net * avg
+    bought, gross = F.col("total_buy_quantity").cast(QUANTITY), F.col("buy_gross").cast(TOTAL)
+    avg = F.when(F.col("_buys") > 0, F.try_divide(gross, bought))
+    cost = F.when(F.col("_buys") > 0, share_of(net, bought, gross))
     price = F.coalesce(F.col("adjusted_close_price"), F.lit(0).cast(PRICE))
     fx = F.coalesce(F.col("fx_rate_to_base"), F.lit(1).cast("decimal(18,8)"))
     value = (net * price).cast("decimal(26,10)") * fx
@@ -131,7 +129,7 @@ def value_positions(totals: DataFrame) -> DataFrame:
         store(price, PRICE).alias("market_price"),
         store(value, AMOUNT).alias("market_value"),
         store(gain, AMOUNT).alias("unrealized_gain_loss"),
-        store_percent(ratio(gain, cost, 100)).alias("unrealized_gain_loss_pct"),
+        percentage(gain, cost).alias("unrealized_gain_loss_pct"),
         F.col("price_currency").alias("base_currency"),
         value.alias("_exact_value"),
     )
@@ -148,7 +146,7 @@ def portfolio_weights(valued: DataFrame, account: str) -> DataFrame:
     total = F.sum("_exact_value").over(Window.partitionBy(account))
     return valued.withColumn("_account_value", total).withColumn(
         "portfolio_weight_pct",
-        store_percent(ratio(F.col("_exact_value"), F.col("_account_value"), 100)),
+        percentage(F.col("_exact_value"), F.col("_account_value")),
     )
 
 

@@ -392,15 +392,16 @@ def orphan_references(spark: SparkSession, landing_dir: str) -> DataFrame:
     for relation, feed, column, target in REFERENCES:
         spec = FEEDS[target]
         known = read_landed_text(spark, landing_dir, spec).select(F.trim(F.col(spec.key)).alias("_id")).distinct()
+        # Counted per id first, so a busy account joins as one row.
         refs = (
             read_landed_text(spark, landing_dir, FEEDS[feed])
-            .select(clean_field(F.col(column)).alias("referenced_id"))
-            .where(F.col("referenced_id").isNotNull())
+            .select(F.trim(F.col(column)).alias("referenced_id"))
+            .where(F.col("referenced_id") != "")
+            .groupBy("referenced_id")
+            .agg(F.count(F.lit(1)).alias("rows"))
         )
         frames.append(
             refs.join(known, refs["referenced_id"] == known["_id"], "left_anti")
-            .groupBy("referenced_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(relation).alias("relation"), "referenced_id", "rows")
         )
     return _union(frames)

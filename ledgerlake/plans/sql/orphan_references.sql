@@ -6,7 +6,7 @@ WITH refs AS (
     UNION ALL SELECT 'account_customer', customer_id FROM raw_accounts
 ),
 cleaned AS (
-    SELECT relation, CASE WHEN trim(id) IN ('', 'NULL', 'null') THEN NULL ELSE trim(id) END AS referenced_id
+    SELECT relation, nullif(trim(id), '') AS referenced_id
     FROM refs
 ),
 known AS (

@@ -12,7 +12,9 @@ indifferent to the form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.feeds import FILE_ROW, SOURCE_FILE, FeedSpec
@@ -27,23 +29,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores before CPU-heavy parsing.
+def read_landed_text(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """The landed text of one feed, as stored in the landing table."""
+    return read_table(spark, root, spec.raw_table).select(*spec.column_names, SOURCE_FILE, FILE_ROW)
 
-    A large landing table splits into many more partitions than cores and is
-    returned as it is; only a table of a few row groups is redistributed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def relative_path(path: Column, root: str, encoded: bool = False) -> Column:
+    """A file's path below ``root``, whatever scheme either is written with.
 
-def read_landed_text(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    """The landed text of one feed, as stored in the landing table."""
-    return spread(
-        read_table(spark, root, spec.raw_table).select(*spec.column_names, SOURCE_FILE, FILE_ROW)
-    )
+    ``encoded`` tells that the path is a URI, in which blanks and other special
+    characters are percent-encoded.
+    """
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    if encoded:
+        path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(path, scheme, "")
+    prefix = re.sub(scheme, "", root).rstrip("/") + "/"
+    return F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1))).otherwise(plain)
 
 
 def with_file_rows(df: DataFrame, path_col: str, relative_to: str | None = None) -> DataFrame:
@@ -53,10 +55,7 @@ def with_file_rows(df: DataFrame, path_col: str, relative_to: str | None = None)
     offset and a scan-order id taken before any filter. A window per file is
     bounded by the size of one delivered file.
     """
-    src = F.col(path_col)
-    if relative_to:
-        prefix = relative_to.rstrip("/") + "/"
-        src = F.when(src.startswith(prefix), F.substring(src, len(prefix) + 1, 1 << 20)).otherwise(src)
+    src = relative_path(F.col(path_col), relative_to, encoded=True) if relative_to else F.col(path_col)
     scan = df.withColumn("_scan_id", F.monotonically_increasing_id()).withColumn(SOURCE_FILE, src)
     w = Window.partitionBy(SOURCE_FILE).orderBy("_block_start", "_scan_id")
     return scan.withColumn(FILE_ROW, F.row_number().over(w).cast("bigint")).drop(
@@ -97,14 +96,13 @@ def list_files(spark: SparkSession, landing_root: str) -> DataFrame:
     Uses the binary-file source with its content column pruned, so only file
     metadata is read.
     """
-    prefix = landing_root.rstrip("/") + "/"
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .load(landing_root)
         .select("path", "modificationTime", "length")
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + prefix.lstrip("/").replace(".", r"\."), "")
+    rel = relative_path(F.col("path"), landing_root)
     return listing.select(
         rel.alias("file_path"),
         F.split_part(rel, F.lit("/"), F.lit(1)).alias("folder"),

@@ -14,7 +14,7 @@ def _q(x, places):
 
 
 def test_holdings_match_brute_force(spark, data_root):
-    landing = f"{data_root}/sf0.001"
+    landing = f"{data_root}/sf0.01"
     trades = silver_table(spark, landing, "trades").collect()
     prices = silver_table(spark, landing, "market_prices").collect()
     latest = {}
@@ -35,8 +35,8 @@ def test_holdings_match_brute_force(spark, data_root):
         expect = {}
         acct_total = defaultdict(Decimal)
         for (a, s), d in tot.items():
-            avg = _q(d["gross"] / d["buy"], 10) if d["buys"] else None
-            cost = d["net"] * avg if avg is not None else None
+            avg = d["gross"] / d["buy"] if d["buys"] else None
+            cost = d["net"] * d["gross"] / d["buy"] if d["buys"] else None
             p = latest.get(s)
             price = p["adjusted_close_price"] if p else Decimal(0)
             fx = p["fx_rate_to_base"] if p else Decimal(1)
@@ -49,11 +49,11 @@ def test_holdings_match_brute_force(spark, data_root):
             r = got[key]
             assert r["net_quantity"] == d["net"]
             assert r["average_buy_price"] == _q(avg, 6)
-            assert r["cost_basis_amount"] == _q(cost, 4)
+            assert r["cost_basis_amount"] == _q(cost, 4), (r, cost)
             assert r["market_price"] == price
-            assert r["market_value"] == _q(value, 4)
+            assert r["market_value"] == _q(value, 4), (r, value)
             gain = value - cost if cost is not None else None
-            assert r["unrealized_gain_loss"] == _q(gain, 4)
+            assert r["unrealized_gain_loss"] == _q(gain, 4), (r, value, cost)
             pct = _q(100 * gain / cost, 4) if cost not in (None, Decimal(0)) else None
             if pct is not None and abs(pct) >= Decimal(10**6):
                 pct = None
