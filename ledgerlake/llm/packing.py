@@ -36,7 +36,7 @@ class Encoder:
     in the library once and kept, up to ``most_kept`` of them.
     """
 
-    def __init__(self, path: str, most_kept: int = 400_000) -> None:
+    def __init__(self, path: str, most_kept: int = 1_000_000) -> None:
         self.library = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
         self.most_kept = most_kept
