@@ -44,6 +44,8 @@ class Encoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for text in texts:
+            if "<|" not in text:  # the file lower-cases all but special tokens, so A-Z needn't be told apart
+                text = text.encode().lower().decode()
             stretches = text.replace("\n", " ").split(" ")
             new = list(set(stretches).difference(self.known))
             if new:
