@@ -10,8 +10,8 @@ these go into the join. Candidates are dropped without a comparison when
 * 64-bit parity maps of their sets differ in more bits than matching sets can.
 
 The others are compared on their full sets. Each line is first compared with the
-earliest line under each of its rare words, which settles most copies of one
-passage; only unsettled lines are compared with all others.
+earliest lines that share two of its three minhashes, which settles most copies
+of one passage; only unsettled lines then look for matches by their rare words.
 
 The earlier line stays, in the order of doc_id and position, and the later one
 goes.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from ledgerlake.llm import words
 from ledgerlake.llm.tables import Workspace
 
 PARTS = 64
+MINHASHES = 3
+SETTLED = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,9 @@ def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
     return out.reshape(-1)
 
 
-def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray | None = None) -> DataFrame:
-    """(line, doc_id, position) of each line with enough words; with ``rarity`` also its sorted set and parity map."""
-    shared = None if rarity is None else docs.sparkSession.sparkContext.broadcast(rarity)
+def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame:
+    """Each line with enough words: its name, doc_id and position, sorted set, parity map and a few minhashes."""
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
     shift = np.uint64(65 - settings.counters.bit_length())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,7 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray | None = None
                 nth = np.arange(len(hashes)) - np.repeat(begins, np.diff(np.append(begins, len(hashes))))
                 name = np.add.reduceat(words.mix(hashes + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
                 held = line[begins]
-                order = np.lexsort((hashes, line)) if shared is None else np.lexsort((hashes, shared.value[(hashes >> shift).astype(np.int64)], line))
+                order = np.lexsort((hashes, shared.value[(hashes >> shift).astype(np.int64)], line))
                 hashes, line = hashes[order], line[order]
                 new = np.ones(len(hashes), bool)
                 new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
@@ -112,42 +115,58 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray | None = None
                 size = np.diff(np.append(begins, len(hashes)))
                 enough = size >= settings.least_words
                 held = held[enough]
-                arrays = [pa.array(name[enough].view(np.int64)), part.column(0).take(pa.array(some.first + row[held])), pa.array(position[held].astype(np.int32))]
-                if shared is not None:
-                    parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)[enough]
-                    kept = (hashes[np.repeat(enough, size)] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    ends = np.concatenate([[0], np.cumsum(size[enough])]).astype(np.int32)
-                    arrays += [pa.ListArray.from_arrays(ends, pa.array(kept)), pa.array(parity.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["line", "doc_id", "position", "words", "parity"][: len(arrays)])
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)[enough]
+                least = [np.minimum.reduceat(words.mix(hashes ^ np.uint64(k)), begins)[enough] for k in range(1, MINHASHES + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(name[enough].view(np.int64)),
+                        part.column(0).take(pa.array(some.first + row[held])),
+                        pa.array(position[held].astype(np.int32)),
+                        _lists(_short(hashes[np.repeat(enough, size)]), size[enough]),
+                        pa.array(parity.view(np.int64)),
+                        _lists(_short(np.stack(least, 1).ravel()), np.full(len(held), MINHASHES)),
+                    ],
+                    names=["line", "doc_id", "position", "words", "parity", "sketch"],
+                )
+
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
+        batches, "line long, doc_id long, position int, words array<int>, parity long, sketch array<int>"
+    )
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
-    more = "" if rarity is None else ", words array<int>, parity long"
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(batches, "line long, doc_id long, position int" + more)
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
 
-def _least_overlap(a: Column, b: Column, percent: int) -> Column:
-    """Words that sets of these sizes must share to match."""
-    return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
+def _least_overlap(percent: int) -> Column:
+    """Words that the sets of x and y must share to match."""
+    return F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent) - 1e-9)
 
-def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs (line, other) under one rare word that pass all filters, ``other`` being the earlier line."""
+
+def _candidates(joined: DataFrame, percent: int) -> DataFrame:
+    """The joined lines x and y that may match by length and parity map, y being the earlier one."""
     x, y = F.col("x.n"), F.col("y.n")
-    need = _least_overlap(x, y, percent)
     return (
-        later.alias("x").join(earlier.alias("y"), F.col("x.word") == F.col("y.word"))
-        .where((F.col("y.first") < F.col("x.first")) & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
-        .where(F.least(x - F.col("x.at"), y - F.col("y.at")) >= need - F.least("x.at", "y.at"))
-        .where(x + y - F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) >= 2 * need)
-        .select(F.col("x.line").alias("line"), F.col("y.line").alias("other")).distinct()
+        joined.where((F.col("y.first") < F.col("x.first")) & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
+        .where(x + y - F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) >= 2 * _least_overlap(percent))
+        .select(F.struct("x.line", "x.first").alias("later"), F.struct("y.line", "y.first").alias("earlier")).distinct()
     )
 
 
-def _matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The later lines of the pairs whose full sets match."""
-    own, other = lines.select("line", "words"), lines.select(F.col("line").alias("other"), F.col("words").alias("others"))
-    both = F.size(F.array_intersect("words", "others"))
-    joined = pairs.join(own, "line").join(other, "other")
-    return joined.where(100 * both >= percent * (F.size("words") + F.size("others") - both)).select("line").distinct()
+def _matched(found: DataFrame, every: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """The later lines of the pairs whose full sets match. Only sets of lines in pairs are looked up."""
+    pairs = work.write(found)
+    chosen = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
+    chosen = chosen.select("line", "first.doc_id", "first.position")
+    sets = work.write(every.join(chosen, ["line", "doc_id", "position"]).select("line", "words"))
+    own, other = sets.withColumnRenamed("words", "a"), sets.select(F.col("line").alias("other"), F.col("words").alias("b"))
+    both = F.size(F.array_intersect("a", "b"))
+    joined = pairs.select("later.line", F.col("earlier.line").alias("other")).join(own, "line").join(other, "other")
+    return joined.where(100 * both >= percent * (F.size("a") + F.size("b") - both)).select("line").distinct()
 
 
 def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -158,24 +177,37 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     repeat a doc_id count as one document: a line at the same position is the
     same line if it is equal.
     """
-    work = Workspace(docs, "line-dedup")
-    rarity = word_rarity(docs, settings.counters)
-    place = F.struct("doc_id", "position")
+    work, percent = Workspace(docs, "line-dedup"), settings.percent
+    every = work.write(_lines(docs, settings, word_rarity(docs, settings.counters)))
+    n = F.size("words")
+    leading = F.slice("words", 1, (n - F.ceil(n * percent / 100 - 1e-9) + 1).cast("int"))
     lines = work.write(
-        _lines(docs, settings, rarity).groupBy("line")
-        .agg(F.min(place).alias("first"), F.first("words").alias("words"), F.first("parity").alias("parity"))
+        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct(n.alias("n"), "parity", "sketch", leading.alias("leading")).alias("set"))
+        .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
     )
-    n = F.size("words")
-    leading = F.slice("words", 1, (n - F.ceil(n * settings.percent / 100 - 1e-9) + 1).cast("int"))
-    rare = lines.select("line", "first", n.alias("n"), "parity", F.posexplode(leading).alias("at", "word"))
-    hubs = rare.groupBy("word").agg(F.count("*").alias("holders"), F.min(F.struct("first", "line", "n", "parity", "at")).alias("hub"))
-    hubs = hubs.where("holders > 1").select("word", "hub.*")
-    settled = work.write(_matched(_candidates(rare, hubs, settings.percent), lines, settings.percent))
-    rest = _candidates(rare.join(settled, "line", "left_anti"), rare, settings.percent)
-    matched = settled.union(_matched(rest, lines, settings.percent))
+
+    keys = F.array(*[F.xxhash64(F.lit(i), F.col("sketch")[i], F.col("sketch")[j]) for i, j in combinations(range(MINHASHES), 2)])
+    alike = lines.select("line", "first", "n", "parity", F.explode(keys).alias("key"))
+    hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "line", "n", "parity")).alias("hub"))
+    hubs = hubs.where("holders > 1").select("key", "hub.*")
+    settled = work.write(_matched(_candidates(alike.alias("x").join(hubs.alias("y"), "key"), percent), every, work, percent))
+
+    # A settled line takes part as the earlier one only: its places lie so far below 0 that the positional filter drops it as x.
+    # Both sides of the join are then the same rows, which Spark shuffles once.
+    place = F.col("at") - F.when(F.col("settled"), SETTLED).otherwise(0)
+    rare = (
+        lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
+        .select("line", "first", "n", "parity", "settled", F.posexplode("leading").alias("at", "word"))
+        .select("line", "first", "n", "parity", place.alias("at"), "word")
+    )
+    x_at, y_at = F.col("x.at"), F.col("y.at").bitwiseAND(F.lit(SETTLED - 1))
+    follow = F.least(F.col("x.n") - x_at, F.col("y.n") - y_at) >= _least_overlap(percent) - F.least(x_at, y_at)
+    met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(follow)
+    matched = settled.union(_matched(_candidates(met, percent), every, work, percent))
+
     verdicts = lines.select("line", "first").join(matched.withColumn("matched", F.lit(True)), "line", "left")
     return (
-        _lines(docs, settings).join(verdicts, "line")
+        every.select("line", "doc_id", "position").join(verdicts, "line")
         .where(F.col("matched") | (F.struct("doc_id", "position") != F.col("first"))).select("doc_id", "position").distinct()
     )
 
