@@ -12,6 +12,7 @@ a short comment and in a long article.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,16 +98,16 @@ def windows(part: words.Slice, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _bags(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of some texts as bags of buckets: the buckets, where each bag starts, and the text of each bag."""
-    ids, lengths, owners = [], [], []
+    ids, lengths, owners = array("i"), [], []  # grows in place, so the buckets are held only once
     for part in words.slices(texts):
         low, high, row = windows(part, settings.window)
         grams = ngram_buckets(part, settings.buckets)
         for a, b, r in zip(low, high, row):
             bag = np.concatenate([g[a:b][ok[a:b]] for g, ok in grams]) if b > a else np.zeros(0, np.int32)
-            ids.append(bag)
+            ids.frombytes(bag.tobytes())
             lengths.append(len(bag))
             owners.append(part.first + r)
-    return np.concatenate(ids), np.concatenate([[0], np.cumsum(lengths)]), np.array(owners)
+    return np.frombuffer(ids, np.int32), np.concatenate([[0], np.cumsum(lengths)]), np.array(owners)
 
 
 def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> Model:
@@ -165,8 +166,13 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings())
 
 
 def _window_logits(logits: np.ndarray, ids: np.ndarray, bounds: np.ndarray, size: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(logits[ids], dtype=np.float64)])
-    return (total[bounds[1:]] - total[bounds[:-1]]) / size
+    """Mean logit of each window's buckets, for some thousand windows at a time."""
+    out = np.zeros(len(size))
+    for k in range(0, len(size), 4096):
+        edges = bounds[k : k + 4097]
+        total = np.concatenate([[0.0], np.cumsum(logits[ids[edges[0] : edges[-1]]], dtype=np.float64)])
+        out[k : k + 4096] = np.diff(total[edges - edges[0]])
+    return out / size
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
