@@ -212,20 +212,31 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     )
 
 
+def _without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add _gone, the positions of a document's repeated lines, and _left, its text without them.
+
+    _gone is NULL if no line repeats, and _left if no words are left.
+    """
+    gone = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("_gone"))
+
+    def cut(lines: Column) -> Column:
+        own = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda k: F.get(lines, k))
+        return F.when(F.exists(own, lambda line: line.rlike(r"[^\x20\x09-\x0D]")), F.array_join(own, "\n"))
+
+    return docs.join(gone, "doc_id", "left").withColumn("_left", F.transform(F.array(F.split("text", "\n", -1)), cut)[0])
+
+
 def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Take the repeated lines out of the texts; all columns stay, and n_chars follows the text where there is one.
 
-    A document that loses lines and keeps none with five words goes altogether:
-    what it said is in earlier documents.
+    A document that loses lines and keeps no words goes altogether: what it said
+    is in earlier documents.
     """
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("position").alias("_gone"))
-    joined = docs.join(gone, "doc_id", "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("_gone", k))
-    long_line = F.exists("_left", lambda line: line.rlike(r"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){4}"))
-    out = joined.withColumn("_left", F.when(F.col("_gone").isNotNull(), left)).where(F.col("_left").isNull() | long_line)
-    out = out.withColumn("text", F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")))
+    whole = F.col("_gone").isNull()
+    out = _without_lines(docs, repeated).where(whole | F.col("_left").isNotNull())
+    out = out.withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("_left")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        out = out.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return out.select(*docs.columns)
 
 

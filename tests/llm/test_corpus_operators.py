@@ -81,6 +81,13 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert left[7].text == texts[7] and left[0].text is None
 
 
+def test_short_lines_survive_the_loss_of_a_shared_line(spark):
+    footer = prose(5, 12)
+    docs = documents(spark, [footer, "red rose\nblue sea\n" + footer, footer + "\n \n"])
+    left = {r.doc_id: r for r in line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs)).collect()}
+    assert {i: r.text for i, r in left.items()} == {0: footer, 1: "red rose\nblue sea"} and left[1].n_chars == 17
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = prose(7, 40)
     altered = " ".join([*item.split(" ")[:-1], "else"])
