@@ -16,6 +16,9 @@ from ledgerlake.llm.tables import Workspace
 
 LEAST_QUALITY = 0.5
 
+#: Shorter lines, such as headings, brackets and answers, recur in good documents and stay in them.
+LEAST_LINE_WORDS = 5
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely poor text than good; those without any text go too."""
@@ -26,7 +29,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document or line has already."""
-    return line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs))
+    return line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs), LEAST_LINE_WORDS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,14 +38,13 @@ SETTLED = 1 << 30
 
 @dataclass(frozen=True)
 class Settings:
-    """Lines match from ``percent`` / 100 on. Lines with fewer than ``least_words`` different words always stay.
+    """Lines match from ``percent`` / 100 on.
 
     ``counters`` is the size of the table of word counts; words that share a
     counter only blur the order by rarity, not the result.
     """
 
     percent: int = 80
-    least_words: int = 5
     counters: int = 1 << 20
 
 
@@ -92,7 +91,7 @@ def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame:
-    """Each line with enough words: its name, doc_id and position, sorted set, parity map and a few minhashes."""
+    """Each line with a word: its name, doc_id and position, sorted set, parity map and a few minhashes."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     shift = np.uint64(65 - settings.counters.bit_length())
 
@@ -113,16 +112,14 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
                 hashes, line = hashes[new], line[new]
                 begins = np.flatnonzero(np.diff(line, prepend=-1))
                 size = np.diff(np.append(begins, len(hashes)))
-                enough = size >= settings.least_words
-                held = held[enough]
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)[enough]
-                least = [np.minimum.reduceat(words.mix(hashes ^ np.uint64(k)), begins)[enough] for k in range(1, MINHASHES + 1)]
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)
+                least = [np.minimum.reduceat(words.mix(hashes ^ np.uint64(k)), begins) for k in range(1, MINHASHES + 1)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(name[enough].view(np.int64)),
+                        pa.array(name.view(np.int64)),
                         part.column(0).take(pa.array(some.first + row[held])),
                         pa.array(position[held].astype(np.int32)),
-                        _lists(_short(hashes[np.repeat(enough, size)]), size[enough]),
+                        _lists(_short(hashes), size),
                         pa.array(parity.view(np.int64)),
                         _lists(_short(np.stack(least, 1).ravel()), np.full(len(held), MINHASHES)),
                     ],
@@ -180,7 +177,9 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     work, percent = Workspace(docs, "line-dedup"), settings.percent
     every = work.write(_lines(docs, settings, word_rarity(docs, settings.counters)))
     n = F.size("words")
-    leading = F.slice("words", 1, (n - F.ceil(n * percent / 100 - 1e-9) + 1).cast("int"))
+    fewest, most = F.ceil(n * percent / 100 - 1e-9), F.floor(n * 100 / percent + 1e-9)
+    # The shortest lines match equal sets only, so they meet by a hash of the whole set.
+    leading = F.when(fewest == most, F.array(F.hash("words"))).otherwise(F.slice("words", 1, (n - fewest + 1).cast("int")))
     lines = work.write(
         every.select("line", F.struct("doc_id", "position").alias("place"), F.struct(n.alias("n"), "parity", "sketch", leading.alias("leading")).alias("set"))
         .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
@@ -212,28 +211,31 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     )
 
 
-def _without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Add _gone, the positions of a document's repeated lines, and _left, its text without them.
+def _without_lines(docs: DataFrame, repeated: DataFrame, least_words: int = 1) -> DataFrame:
+    """Add _gone, the positions of a document's repeated lines, and _left, its text without those of ``least_words`` words or more.
 
-    _gone is NULL if no line repeats, and _left if no words are left.
+    _gone is NULL if no line repeats, and _left if no other line has words.
     """
     gone = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("_gone"))
 
     def cut(lines: Column) -> Column:
-        own = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda k: F.get(lines, k))
-        return F.when(F.exists(own, lambda line: line.rlike(r"[^\x20\x09-\x0D]")), F.array_join(own, "\n"))
+        without = lambda some: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), some), lambda k: F.get(lines, k))
+        long = F.filter("_gone", lambda k: F.get(lines, k).rlike(rf"[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+[^\x20\x09-\x0D]+){{{least_words - 1}}}"))
+        own = F.exists(without("_gone"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        return F.when(own, F.array_join(without(long), "\n"))
 
     return docs.join(gone, "doc_id", "left").withColumn("_left", F.transform(F.array(F.split("text", "\n", -1)), cut)[0])
 
 
-def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+def remove_lines(docs: DataFrame, repeated: DataFrame, least_words: int = 1) -> DataFrame:
     """Take the repeated lines out of the texts; all columns stay, and n_chars follows the text where there is one.
 
-    A document that loses lines and keeps no words goes altogether: what it said
-    is in earlier documents.
+    Repeated lines with fewer than ``least_words`` words stay. A document whose
+    words are all on repeated lines, short or long, goes altogether: what it
+    said is in earlier documents.
     """
     whole = F.col("_gone").isNull()
-    out = _without_lines(docs, repeated).where(whole | F.col("_left").isNotNull())
+    out = _without_lines(docs, repeated, least_words).where(whole | F.col("_left").isNotNull())
     out = out.withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("_left")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("long")))

@@ -71,7 +71,7 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
             own = set(re.findall(r"\S+", line.lower()))
-            if len(own) >= 5:
+            if own:
                 if any(100 * len(own & x) >= 80 * len(own | x) for x in seen):
                     want.add((i, k))
                 seen.append(own)
@@ -88,6 +88,13 @@ def test_short_lines_survive_the_loss_of_a_shared_line(spark):
     assert {i: r.text for i, r in left.items()} == {0: footer, 1: "red rose\nblue sea"} and left[1].n_chars == 17
 
 
+def test_short_and_monotonous_lines_repeat_too(spark):
+    docs = documents(spark, ["go\nla la la la la la\nnew line here", "Go\nLa la la la la la\nhere line\nhere new line"])
+    repeated = line_dedup.repeated_lines(docs)
+    assert {tuple(r) for r in repeated.collect()} == {(1, 0), (1, 1), (1, 3)}
+    assert [r.text for r in line_dedup.remove_lines(docs, repeated, 5).orderBy("doc_id").collect()][1] == "Go\nhere line\nhere new line"
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = prose(7, 40)
     altered = " ".join([*item.split(" ")[:-1], "else"])
