@@ -19,14 +19,26 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
+
+
+def _grouped_cards(gap: str) -> list[str]:
+    """Card numbers in groups with one kind of gap: runs of four digits, maybe with three more, or 4-6-5, 4-6-4 and 4-3-3-3.
+
+    The three more aren't the start of an address or a phone number. A run can
+    hold several cards and other numbers; ``_card`` tells them apart.
+    """
+    tail = rf"(?:{gap}\d{{3}}(?![\w-]|\.\d|[ .]\d{{3}}[ .-]\d{{4}}))?"
+    return [rf"\d{{4}}(?:{gap}\d{{4}}){{3,}}{tail}", rf"\d{{4}}{gap}\d{{6}}{gap}\d{{4,5}}", rf"\d{{4}}(?:{gap}\d{{3}}){{3}}"]
+
+
 #: What a value of each kind looks like, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "date": r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])",
+    "card": rf"(?<![\w.-])(?:{'|'.join([r'\d{13,19}', *_grouped_cards(' '), *_grouped_cards('-')])})(?![\w-])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -84,6 +96,30 @@ def _joined(left: int, right: int):
 
 
 def _card(value: Column, key: str) -> Column:
+    """The cards in a number or a run of groups; groups that belong to no card stay.
+
+    If the whole isn't a card, each four groups of four digits that are one are
+    replaced, from the left. A year before a card isn't its first group: no card
+    number starts with 19 or 20.
+    """
+
+    def step(done: Column, group: Column) -> Column:
+        last = F.concat(F.right(done["open"], F.lit(15)), group)
+        is_card = last.rlike(r"^(?!19|20)\d{4}(?:[ -]\d{4}){3}$") & (_luhn_sum(_digits(last), 1) % 10 == 0)
+        # "open" holds the groups since the last card, each followed by its gap.
+        before = F.substr(done["open"], F.lit(1), F.length(done["open"]) - 15)
+        gap = F.substr(value, F.lit(5), F.lit(1))
+        return F.when(is_card, F.struct(F.concat(done["text"], before, _one_card(last, key), gap).alias("text"), F.lit("").alias("open"))).otherwise(
+            F.struct(done["text"].alias("text"), F.concat(done["open"], group, gap).alias("open"))
+        )
+
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("open"))
+    run = F.aggregate(F.split(value, "[ -]"), start, step, lambda done: F.concat(done["text"], done["open"]))
+    whole = (F.length(_digits(value)) <= 19) & (_luhn_sum(_digits(value), 1) % 10 == 0)
+    return F.when(whole, _one_card(value, key)).when(value.rlike(r"^\d{4}[ -]\d{4}[ -]"), F.substr(run, F.lit(1), F.length(value))).otherwise(value)
+
+
+def _one_card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit of the result."""
 
     def replaced(digits: Column) -> Column:
@@ -95,7 +131,7 @@ def _card(value: Column, key: str) -> Column:
             body = _only(pair, _joined(left, right))
             made = F.when(F.length(digits) == n, body).otherwise(made)
         checked = _only(made, lambda body: F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string")))
-        return F.when(_luhn_sum(digits, 1) % 10 == 0, _refill(value, checked)).otherwise(value)
+        return _refill(value, checked)
 
     return _only(_digits(value), replaced)
 

@@ -121,6 +121,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert images == 400
 
 
+def test_neighbouring_values_are_replaced_each(spark):
+    card, grouped = "4028005252517056", "4028 0052 5251 7056"
+    texts = [
+        "2024-01-15 2024-02-15", "123-45-6789 2024", "845-555-3372 170", f"{card} 123", f"12 {card} {card}", f"{grouped} 123", f"2024 {grouped} 1227 {grouped}",
+        f"{grouped} 845 555 3372", f"{grouped} 192.168.1.20", f"{grouped} 2024-01-15",
+    ]
+    rows = pseudonyms.pseudonymize(documents(spark, [*texts, card]), "key").orderBy("doc_id").collect()
+    made = rows[-1].text
+    spaced = " ".join(made[k : k + 4] for k in range(0, 16, 4))
+    assert [r.n_replaced for r in rows] == [2, 1, 1, 1, 2, 1, 1, 2, 2, 2, 1] and made != card
+    assert [r.text for r in rows[3:7]] == [f"{made} 123", f"12 {made} {made}", f"{spaced} 123", f"2024 {spaced} 1227 {spaced}"]
+    assert [r.text.startswith(spaced) for r in rows[7:10]] == [True] * 3
+
+
 def test_token_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(3)
