@@ -34,7 +34,7 @@ def _grouped_cards(gap: str) -> list[str]:
 #: What a value of each kind looks like, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?<![\w-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "date": r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])",
@@ -49,7 +49,7 @@ def _digest(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def permute(a: Column, b: Column, sizes: tuple[int, int], key: str, kind: str) -> Column:
+def permute(a: Column, b: Column, sizes: tuple[int | Column, int | Column], key: str, kind: str) -> Column:
     """A keyed permutation of the pairs (a, b) with 0 <= a < sizes[0] and 0 <= b < sizes[1], as a struct."""
     start = F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"))
 
@@ -137,13 +137,15 @@ def _one_card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area, exchange and line are permuted; area and exchange start with 2 to 9 again."""
+    """Area, exchange and line are permuted; an exchange that starts with 2 to 9 does so again, and one with 0 or 1 too."""
 
     def replaced(digits: Column) -> Column:
         at = F.length(digits) - 10
         part = lambda start, n: F.substr(digits, at + start, F.lit(n)).cast("long")
-        pair = permute((part(1, 3) - 200) * 800 + part(4, 3) - 200, part(7, 4), (640_000, 10_000), key, "phone")
-        number = lambda p: F.concat(((p["a"] / 800).cast("long") + 200).cast("string"), (p["a"] % 800 + 200).cast("string"), _padded(p["b"], 4))
+        low = part(4, 3) < 200
+        least, count = F.when(low, 0).otherwise(200), F.when(low, 200).otherwise(800)
+        pair = permute(part(1, 3) * count + part(4, 3) - least, part(7, 4), (1000 * count, 10_000), key, "phone")
+        number = lambda p: F.concat(_padded((p["a"] / count).cast("long"), 3), _padded(p["a"] % count + least, 3), _padded(p["b"], 4))
         return _refill(value, F.concat(F.substr(digits, F.lit(1), at), _only(pair, number)))
 
     return _only(_digits(value), replaced)
@@ -169,17 +171,30 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates of the calendar, permuted within periods of 72,900 days that start on 1900-01-01."""
+    """Dates of the calendar, permuted within periods of 72,900 days that start on 1900-01-01.
+
+    A date with slashes has its day first if it is none with the month first.
+    Such a date is permuted again until its day is above 12, so it gets a
+    pseudonym that no date with the month first has.
+    """
     iso = value.contains("-")
-    day = F.coalesce(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")), F.try_to_timestamp(value, F.lit("MM/dd/yyyy"))).cast("date")
+    day_first = ~iso & (F.substring(value, 1, 2).cast("int") > 12)
+    form = lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).when(day_first, F.date_format(d, "dd/MM/yyyy")).otherwise(F.date_format(d, "MM/dd/yyyy"))
+    day = F.coalesce(*[F.try_to_timestamp(value, F.lit(f)) for f in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")]).cast("date")
+    start = F.lit("1900-01-01").cast("date")
 
-    def replaced(n: Column) -> Column:
+    def moved(n: Column) -> Column:
         inside = F.pmod(n, F.lit(72_900))
         pair = permute((inside / 270).cast("long"), inside % 270, (270, 270), key, "date")
-        moved = _only(pair, lambda p: F.date_add(F.lit("1900-01-01").cast("date"), (n - inside + p["a"] * 270 + p["b"]).cast("int")))
-        return F.when(n.isNull(), value).otherwise(_only(moved, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(F.date_format(d, "MM/dd/yyyy"))))
+        return _only(pair, lambda p: (n - inside + p["a"] * 270 + p["b"]).cast("int"))
+
+    def step(n: Column, k: Column) -> Column:
+        fits = ~day_first | (F.dayofmonth(F.date_add(start, n)) > 12)
+        return F.when((k > 0) & fits, n).otherwise(moved(n))
 
-    return _only(F.datediff(day, F.lit("1900-01-01").cast("date")), replaced)
+    # Two of five dates have a day up to 12, so a hundred steps in a row don't end on one.
+    replaced = lambda n: F.aggregate(F.sequence(F.lit(0), F.lit(99)), n, step, lambda m: form(F.date_add(start, m)))
+    return _only(F.datediff(day, start), lambda n: F.when(n.isNull(), value).otherwise(replaced(n)))
 
 
 def _email(value: Column, key: str) -> Column:

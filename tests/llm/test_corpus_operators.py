@@ -13,6 +13,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -135,6 +136,17 @@ def test_neighbouring_values_are_replaced_each(spark):
     assert [r.text.startswith(spaced) for r in rows[7:10]] == [True] * 3
 
 
+def test_any_area_code_and_days_first_are_replaced(spark):
+    phones = ["+1 (017) 555-7713", "(117) 055-7713", "000-155-0000"]
+    days = [f"{d}/{m:02}/2020" for m in range(1, 13) for d in range(13, 29)]
+    rows = pseudonyms.pseudonymize(documents(spark, [*phones, " ".join(days), "31/02/2020 13/13/2020"]), "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows[:3]] == [1, 1, 1] and rows[4].n_replaced == 0
+    assert [re.sub(r"\d", "9", r.text) for r in rows[:3]] == [re.sub(r"\d", "9", p) for p in phones]
+    made = rows[3].text.split(" ")
+    assert len(set(made)) == len(days) and len(set(made) & set(days)) < 5
+    assert all(datetime.strptime(d, "%d/%m/%Y").day > 12 for d in made)
+
+
 def test_token_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(3)
