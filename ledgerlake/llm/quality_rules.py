@@ -1,10 +1,10 @@
 """Rule-based quality filter with boilerplate lines found across documents.
 
 Lines are normalised (lower case, single spaces) and hashed. For each host the
-distinct texts that carry a line are counted. A line on more than a share of
-the host's texts is boilerplate and counts as removed. A document that keeps
-too little of its words is depleted and rejected, as is one that fails the
-rules on its own text.
+distinct texts that carry a line are counted. A line on more than a fixed number
+of them is boilerplate and counts as removed, however large the host is. A
+document that keeps too little of its words is depleted and rejected, as is one
+that fails the rules on its own text.
 """
 
 from __future__ import annotations
@@ -24,14 +24,13 @@ from ledgerlake.llm import words
 class Settings:
     """Limits of the rules.
 
-    A line is boilerplate on a host if more than ``line_share`` of the host's
-    distinct texts have it, and more than ``line_texts`` of them. A document is
-    depleted if less than ``least_left`` of its words remain.
+    A line is boilerplate on a host if more than ``line_texts`` of the host's
+    distinct texts have it. A document is depleted if less than ``least_left`` of
+    its words remain.
     """
 
     least_words: int = 50
     most_repeated: float = 0.5
-    line_share: float = 0.1
     line_texts: int = 10
     least_left: float = 0.2
 
@@ -96,11 +95,7 @@ def filter_documents(docs: DataFrame, host: str = "source", settings: Settings =
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     docs = docs.withColumn("content", F.xxhash64("text"))
     spread = _lines(docs, "content").groupBy("host", "line").agg(F.countDistinct("content").alias("texts"))
-    hosts = docs.groupBy("host").agg(F.countDistinct("content").alias("all_texts"))
-    common = (
-        spread.where(F.col("texts") > settings.line_texts)
-        .join(hosts, "host").where(F.col("texts") > settings.line_share * F.col("all_texts")).select("host", "line")
-    )
+    common = spread.where(F.col("texts") > settings.line_texts).select("host", "line")
     removed = (
         _lines(docs, "doc_id", "content").join(common, ["host", "line"])
         .groupBy("doc_id", "host", "content", "position").agg(F.max("n").alias("n"))  # repeated rows count once

@@ -204,6 +204,14 @@ def test_rules_find_boilerplate_and_depleted_documents(spark):
     assert got[200].base_failed and got[201].n_words == 0
 
 
+def test_boilerplate_counts_alike_on_large_hosts(spark):
+    menu = prose(20, 60)
+    texts = [menu + "\n" + prose(k, 5) for k in range(12)] + [prose(k, 60) for k in range(60, 260)]
+    docs = documents(spark, texts).drop("source").selectExpr("*", "'a' as source")
+    got = {r.doc_id: r for r in quality_rules.filter_documents(docs).collect()}
+    assert [got[i].kept for i in range(212)] == [False] * 12 + [True] * 200
+
+
 def test_toxic_stems_are_recognised_in_new_forms():
     insult = ["zorkfool", "zorkhead", "zorkish", "zorkly"]
     plain = [prose(k, 80) for k in range(240)]
