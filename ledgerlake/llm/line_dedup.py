@@ -155,19 +155,22 @@ def _candidates(joined: DataFrame, percent: int) -> DataFrame:
 
 
 def _matched(found: DataFrame, every: DataFrame, work: Workspace, percent: int) -> DataFrame:
-    """The later lines of the pairs whose full sets match. Only sets of lines in pairs are looked up."""
+    """The later lines of the pairs whose full sets match, each with the first document that it matches.
+
+    Only sets of lines in pairs are looked up.
+    """
     pairs = work.write(found)
     chosen = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
     chosen = chosen.select("line", "first.doc_id", "first.position")
     sets = work.write(every.join(chosen, ["line", "doc_id", "position"]).select("line", "words"))
     own, other = sets.withColumnRenamed("words", "a"), sets.select(F.col("line").alias("other"), F.col("words").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
-    joined = pairs.select("later.line", F.col("earlier.line").alias("other")).join(own, "line").join(other, "other")
-    return joined.where(100 * both >= percent * (F.size("a") + F.size("b") - both)).select("line").distinct()
+    joined = pairs.select("later.line", F.col("earlier.line").alias("other"), F.col("earlier.first.doc_id").alias("match")).join(own, "line").join(other, "other")
+    return joined.where(100 * both >= percent * (F.size("a") + F.size("b") - both)).groupBy("line").agg(F.min("match").alias("match"))
 
 
 def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """(doc_id, position) of every line of ``docs`` (doc_id, text) that matches an earlier one.
+    """(doc_id, position, earlier) of every line of ``docs`` (doc_id, text) that matches an earlier one, which document ``earlier`` has.
 
     Positions count the text's lines from 0. Case doesn't count. NULL and empty
     texts have no lines, and rows without a doc_id are left alone. Rows that
@@ -204,19 +207,21 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(follow)
     matched = settled.union(_matched(_candidates(met, percent), every, work, percent))
 
-    verdicts = lines.select("line", "first").join(matched.withColumn("matched", F.lit(True)), "line", "left")
+    verdicts = lines.select("line", "first").join(matched, "line", "left")
+    earlier = F.when(F.struct("doc_id", "position") != F.col("first"), F.col("first.doc_id")).otherwise(F.col("match"))
     return (
-        every.select("line", "doc_id", "position").join(verdicts, "line")
-        .where(F.col("matched") | (F.struct("doc_id", "position") != F.col("first"))).select("doc_id", "position").distinct()
+        every.select("line", "doc_id", "position").join(verdicts, "line").withColumn("earlier", earlier)
+        .where("earlier is not null").groupBy("doc_id", "position").agg(F.min("earlier").alias("earlier"))
     )
 
 
 def _without_lines(docs: DataFrame, repeated: DataFrame, least_words: int = 1) -> DataFrame:
-    """Add _gone, the positions of a document's repeated lines, and _left, its text without those of ``least_words`` words or more.
+    """Add _gone, the positions of a document's repeated lines, _earlier, the documents that have them already, and _left, its text without those of ``least_words`` words or more.
 
-    _gone is NULL if no line repeats, and _left if no other line has words.
+    _gone and _earlier are NULL if no line repeats, and _left if no other line has words.
     """
-    gone = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("_gone"))
+    found = repeated.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("position", "earlier"))).alias("found"))
+    gone = found.select("doc_id", F.col("found.position").alias("_gone"), F.col("found.earlier").alias("_earlier"))
 
     def cut(lines: Column) -> Column:
         without = lambda some: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), some), lambda k: F.get(lines, k))
@@ -243,6 +248,10 @@ def remove_lines(docs: DataFrame, repeated: DataFrame, least_words: int = 1) ->
 
 
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents with lines that repeat earlier ones, and the positions of these lines."""
+    """Each document's repeated lines, the earlier document of each, and the characters left without these lines."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return repeated_lines(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("repeated_lines"))
+    left = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.col("_left"))
+    return _without_lines(docs, repeated_lines(docs)).select(
+        "doc_id", F.coalesce("_gone", F.array().cast("array<int>")).alias("repeated_lines"),
+        F.coalesce("_earlier", F.array().cast("array<bigint>")).alias("earlier_docs"), F.coalesce(F.length(left), F.lit(0)).alias("n_chars"),
+    )

@@ -68,15 +68,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, texts):
 def test_repeated_lines_equal_brute_force(spark, texts):
     docs = documents(spark, texts)
     repeated = line_dedup.repeated_lines(docs)
-    seen, want = [], set()
+    seen, want = [], {}
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
             own = set(re.findall(r"\S+", line.lower()))
             if own:
-                if any(100 * len(own & x) >= 80 * len(own | x) for x in seen):
-                    want.add((i, k))
-                seen.append(own)
-    assert {tuple(r) for r in repeated.collect()} == want
+                matches = {j for j, x in seen if 100 * len(own & x) >= 80 * len(own | x)}
+                if matches:
+                    want[i, k] = matches
+                seen.append((i, own))
+    found = {(r.doc_id, r.position): r.earlier for r in repeated.collect()}
+    assert set(found) == set(want) and all(found[x] in want[x] for x in want)
     left = {r.doc_id: r for r in line_dedup.remove_lines(docs, repeated).collect()}
     assert set(left) == set(range(len(texts))) - {5, 6, 8}
     assert left[7].text == texts[7] and left[0].text is None
@@ -92,10 +94,16 @@ def test_short_lines_survive_the_loss_of_a_shared_line(spark):
 def test_short_and_monotonous_lines_repeat_too(spark):
     docs = documents(spark, ["go\nla la la la la la\nnew line here", "Go\nLa la la la la la\nhere line\nhere new line"])
     repeated = line_dedup.repeated_lines(docs)
-    assert {tuple(r) for r in repeated.collect()} == {(1, 0), (1, 1), (1, 3)}
+    assert {(r.doc_id, r.position) for r in repeated.collect()} == {(1, 0), (1, 1), (1, 3)}
     assert [r.text for r in line_dedup.remove_lines(docs, repeated, 5).orderBy("doc_id").collect()][1] == "Go\nhere line\nhere new line"
 
 
+def test_every_document_has_a_row_of_repeated_lines(spark, tmp_path):
+    documents(spark, ["one line\nmore", "other", "more\nnew", "one line", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = line_dedup.repeated_document_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(0, [], [], 13), (1, [], [], 5), (2, [0], [0], 3), (3, [0], [0], 0), (4, [], [], 0)]
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = prose(7, 40)
     altered = " ".join([*item.split(" ")[:-1], "else"])
