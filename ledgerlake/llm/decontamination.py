@@ -3,8 +3,8 @@
 Windows as long as an item are taken from the documents and get a 64-bit
 SimHash of their words. A multi-index finds the items near each window: the
 fingerprint is cut into eight blocks, and each item is listed under its own
-value of every block and all values one bit away. Two fingerprints that differ
-in at most 15 bits agree to within one bit in some block, so none is missed.
+value of every block and all values up to two bits away. Two fingerprints that
+differ in at most 23 bits agree to within two bits in some block, so none is missed.
 The candidates are then compared exactly, by the weighted Jaccard similarity of
 their five-word shingles, where a shingle weighs as often as it occurs.
 
@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import Workspace
 
 BLOCKS, BLOCK_BITS = 8, 8
+FLIPS = [v for v in range(1 << BLOCK_BITS) if v.bit_count() <= 2]
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``similarity`` is the least weighted Jaccard similarity of a leak, ``radius`` the most differing bits (15 at most)."""
+    """``similarity`` is the least weighted Jaccard similarity of a leak, ``radius`` the most differing bits (23 at most)."""
 
     shingle: int = 5
     similarity: float = 0.8
-    radius: int = 15
+    radius: int = 23
 
 
 def _words(text: str) -> Column:
@@ -71,8 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     exactly these words; an item without words matches nothing. Repeated rows
     and rows with the same id are reported once.
     """
-    if settings.radius > 2 * BLOCKS - 1:
-        raise ValueError(f"the index finds fingerprints within {2 * BLOCKS - 1} bits at most")
+    if settings.radius > 3 * BLOCKS - 1:
+        raise ValueError(f"the index finds fingerprints within {3 * BLOCKS - 1} bits at most")
     work = Workspace(docs, "decontamination")
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0).distinct()
     items = work.write(_fingerprinted(items).withColumn("n", F.size("words")).withColumn("shingles", _shingles("words", settings.shingle)))
@@ -97,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     near = F.array(*[
         F.struct(F.lit(k).alias("block"), _block(k).bitwiseXOR(F.lit(flip)).alias("value"))
-        for k in range(BLOCKS) for flip in (0, *(1 << b for b in range(BLOCK_BITS)))
+        for k in range(BLOCKS) for flip in FLIPS
     ])
     index = items.select("item_id", "n", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"), F.explode(near).alias("at"))
     own = F.array(*[F.struct(F.lit(k).alias("block"), _block(k).alias("value")) for k in range(BLOCKS)])

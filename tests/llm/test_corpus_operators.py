@@ -114,6 +114,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_with_another_end_are_all_found(spark):
+    items = [prose(k, 50) for k in range(1000, 1400)]
+    texts = [" ".join([*item.split(" ")[:-5], prose(k, 5)]) for k, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, k) for k in range(400)}
+    narrow = decontamination.find_leaks(documents(spark, texts), benchmark, decontamination.Settings(radius=15))
+    assert narrow.count() < 400
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     text = "card 4028005252517056, 4028-0052-5251-7056; +1 (845) 555-3372 or 845-555-3372; me.x7@mail.example 27.189.188.194 on 1990-02-28"
     clean = "version 1.2, 1990-02-30, 4028005252517057, 999.1.1.1"
