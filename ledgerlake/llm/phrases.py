@@ -177,7 +177,8 @@ def bound_phrases(docs: DataFrame, settings: Settings = Settings()) -> DataFrame
     work, least = Workspace(docs, "phrases"), settings.least
     name = F.coalesce("lang", F.lit("und"))
     texts = docs.select(F.xxhash64(name).alias("lang"), "text")
-    short = _short_phrases(texts).groupBy("lang", "x", "y").agg(F.sum("n").alias("n"))
+    # Slices of text have counted their own phrases and share few others, so another count before the shuffle would save little.
+    short = _short_phrases(texts).repartition("lang", "x", "y").groupBy("lang", "x", "y").agg(F.sum("n").alias("n"))
     # the words that are too rare for phrases are kept as one row, for the sum of all words
     rare = (F.col("n") < least) & F.col("y").isNull()
     counts = short.where((F.col("n") >= least) | F.col("y").isNull()).groupBy("lang", F.when(~rare, F.col("x")).alias("x"), "y").agg(F.sum("n").alias("n"))
