@@ -91,7 +91,7 @@ def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
 
 
 def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame:
-    """Each line with a word: its name, doc_id and position, sorted set, parity map and a few minhashes."""
+    """Each line with a word: its name, doc_id and position, sorted set, parity map, a few minhashes and how many of its words occur once in all texts."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     shift = np.uint64(65 - settings.counters.bit_length())
 
@@ -105,11 +105,12 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
                 nth = np.arange(len(hashes)) - np.repeat(begins, np.diff(np.append(begins, len(hashes))))
                 name = np.add.reduceat(words.mix(hashes + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
                 held = line[begins]
-                order = np.lexsort((hashes, shared.value[(hashes >> shift).astype(np.int64)], line))
-                hashes, line = hashes[order], line[order]
+                seen = shared.value[(hashes >> shift).astype(np.int64)]
+                order = np.lexsort((hashes, seen, line))
+                hashes, line, seen = hashes[order], line[order], seen[order]
                 new = np.ones(len(hashes), bool)
                 new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-                hashes, line = hashes[new], line[new]
+                hashes, line, seen = hashes[new], line[new], seen[new]
                 begins = np.flatnonzero(np.diff(line, prepend=-1))
                 size = np.diff(np.append(begins, len(hashes)))
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)
@@ -122,12 +123,13 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
                         _lists(_short(hashes), size),
                         pa.array(parity.view(np.int64)),
                         _lists(_short(np.stack(least, 1).ravel()), np.full(len(held), MINHASHES)),
+                        pa.array(np.add.reduceat(seen == 1, begins, dtype=np.int32)),
                     ],
-                    names=["line", "doc_id", "position", "words", "parity", "sketch"],
+                    names=["line", "doc_id", "position", "words", "parity", "sketch", "alone"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        batches, "line long, doc_id long, position int, words array<int>, parity long, sketch array<int>"
+        batches, "line long, doc_id long, position int, words array<int>, parity long, sketch array<int>, alone int"
     )
 
 
@@ -145,28 +147,33 @@ def _least_overlap(percent: int) -> Column:
 
 
 def _candidates(joined: DataFrame, percent: int) -> DataFrame:
-    """The joined lines x and y that may match by length and parity map, y being the earlier one."""
+    """Pairs (a, b) of ids of the joined lines x and y that may match by length and parity map."""
     x, y = F.col("x.n"), F.col("y.n")
     return (
-        joined.where((F.col("y.first") < F.col("x.first")) & (100 * F.least(x, y) >= percent * F.greatest(x, y)))
+        joined.where(100 * F.least(x, y) >= percent * F.greatest(x, y))
         .where(x + y - F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) >= 2 * _least_overlap(percent))
-        .select(F.struct("x.line", "x.first").alias("later"), F.struct("y.line", "y.first").alias("earlier")).distinct()
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).where("a <> b").distinct()
     )
 
 
-def _matched(found: DataFrame, every: DataFrame, work: Workspace, percent: int) -> DataFrame:
-    """The later lines of the pairs whose full sets match, each with the first document that it matches.
+def _matched(found: DataFrame, lines: DataFrame, every: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """The later line of each pair whose full sets match, by its name, with the first document that it matches.
 
     Only sets of lines in pairs are looked up.
     """
     pairs = work.write(found)
-    chosen = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
-    chosen = chosen.select("line", "first.doc_id", "first.position")
-    sets = work.write(every.join(chosen, ["line", "doc_id", "position"]).select("line", "words"))
-    own, other = sets.withColumnRenamed("words", "a"), sets.select(F.col("line").alias("other"), F.col("words").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    joined = pairs.select("later.line", F.col("earlier.line").alias("other"), F.col("earlier.first.doc_id").alias("match")).join(own, "line").join(other, "other")
-    return joined.where(100 * both >= percent * (F.size("a") + F.size("b") - both)).groupBy("line").agg(F.min("match").alias("match"))
+    chosen = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    chosen = lines.join(chosen, "id").select("id", "line", "first.doc_id", "first.position")
+    sets = work.write(every.join(chosen, ["line", "doc_id", "position"]).select("id", "words", F.struct("doc_id", "position", "line").alias("place")))
+    joined = pairs.join(sets.select(F.col("id").alias("a"), F.struct("words", "place").alias("x")), "a").join(
+        sets.select(F.col("id").alias("b"), F.struct("words", "place").alias("y")), "b"
+    )
+    both = F.size(F.array_intersect("x.words", "y.words"))
+    alike = joined.where(100 * both >= percent * (F.size("x.words") + F.size("y.words") - both))
+    return (
+        alike.select(F.greatest("x.place", "y.place").alias("later"), F.least("x.place", "y.place").alias("earlier"))
+        .groupBy("later.line").agg(F.min("earlier.doc_id").alias("match"))
+    )
 
 
 def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -179,33 +186,40 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     """
     work, percent = Workspace(docs, "line-dedup"), settings.percent
     every = work.write(_lines(docs, settings, word_rarity(docs, settings.counters)))
-    n = F.size("words")
+    n, alone = F.size("words"), F.col("alone")
     fewest, most = F.ceil(n * percent / 100 - 1e-9), F.floor(n * 100 / percent + 1e-9)
+    # Words that occur once in all texts come first and are left out: no other line has them.
     # The shortest lines match equal sets only, so they meet by a hash of the whole set.
-    leading = F.when(fewest == most, F.array(F.hash("words"))).otherwise(F.slice("words", 1, (n - fewest + 1).cast("int")))
+    leading = F.when(fewest != most, F.slice("words", alone + 1, F.greatest(n - fewest + 1 - alone, F.lit(0)).cast("int")))
+    leading = leading.when(alone == 0, F.array(F.hash("words"))).otherwise(F.array().cast("array<int>"))
     lines = work.write(
-        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct(n.alias("n"), "parity", "sketch", leading.alias("leading")).alias("set"))
+        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct(n.alias("n"), "parity", "sketch", "alone", leading.alias("leading")).alias("set"))
         .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
+    # A line whose leading words all occur once matches no other.
+    able = lines.where("size(leading) > 0")
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("sketch")[i], F.col("sketch")[j]) for i, j in combinations(range(MINHASHES), 2)])
-    alike = lines.select("line", "first", "n", "parity", F.explode(keys).alias("key"))
-    hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "line", "n", "parity")).alias("hub"))
-    hubs = hubs.where("holders > 1").select("key", "hub.*")
-    settled = work.write(_matched(_candidates(alike.alias("x").join(hubs.alias("y"), "key"), percent), every, work, percent))
+    alike = able.select("id", "n", "parity", "first", F.explode(keys).alias("key"))
+    hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "id", "n", "parity")).alias("hub"))
+    hubs = hubs.where("holders > 1").select("key", "hub.id", "hub.n", "hub.parity")
+    met = alike.select("key", "id", "n", "parity").alias("x").join(hubs.alias("y"), "key")
+    settled = work.write(_matched(_candidates(met, percent), lines, every, work, percent))
 
     # A settled line takes part as the earlier one only: its places lie so far below 0 that the positional filter drops it as x.
-    # Both sides of the join are then the same rows, which Spark shuffles once.
-    place = F.col("at") - F.when(F.col("settled"), SETTLED).otherwise(0)
+    # Both sides of the join are then the same narrow rows, which Spark shuffles once.
+    place = F.col("at") + F.col("alone") - F.when(F.col("settled"), SETTLED).otherwise(0)
     rare = (
-        lines.join(settled.withColumn("settled", F.lit(True)), "line", "left")
-        .select("line", "first", "n", "parity", "settled", F.posexplode("leading").alias("at", "word"))
-        .select("line", "first", "n", "parity", place.alias("at"), "word")
+        able.join(settled.select("line", F.lit(True).alias("settled")), "line", "left")
+        .select("id", "n", "parity", "alone", "settled", F.posexplode("leading").alias("at", "word"))
+        .select("word", "id", "n", "parity", place.alias("at"))
     )
     x_at, y_at = F.col("x.at"), F.col("y.at").bitwiseAND(F.lit(SETTLED - 1))
     follow = F.least(F.col("x.n") - x_at, F.col("y.n") - y_at) >= _least_overlap(percent) - F.least(x_at, y_at)
-    met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(follow)
-    matched = settled.union(_matched(_candidates(met, percent), every, work, percent))
+    once = (F.col("x.id") > F.col("y.id")) | (F.col("y.at") < 0)
+    met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(once & follow)
+    matched = settled.union(_matched(_candidates(met, percent), lines, every, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
 
     verdicts = lines.select("line", "first").join(matched, "line", "left")
     earlier = F.when(F.struct("doc_id", "position") != F.col("first"), F.col("first.doc_id")).otherwise(F.col("match"))
