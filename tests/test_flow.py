@@ -26,6 +26,15 @@ def test_round_takes_every_silver_version_since_the_last(spark, tmp_path):
     assert flow._new_silver(spark, paths, "trades", {"trades": 3}) == (3, None)
 
 
+def test_a_correction_under_another_id_replaces_the_price(spark, tmp_path):
+    paths = flow.FlowPaths(landing_root="/none", work=str(tmp_path))
+    kind = "price_id string, security_id string, price_date string, close_price int, updated_at int"
+    batches = [[("P1", "S1", "d1", 10, 1), ("P2", "S1", "d2", 11, 5)], [("P3", "S1", "d1", 20, 2)], [("P4", "S1", "d2", 12, 4)]]
+    for epoch, rows in enumerate(batches):
+        write_version(spark.createDataFrame(rows, kind), paths.silver("market_prices").silver, epoch)
+    assert {(r.price_id, r.close_price) for r in flow._prices(spark, paths).collect()} == {("P3", 20), ("P2", 11)}
+
+
 def test_paths_are_relative_and_decoded(spark):
     df = spark.createDataFrame([("file:///land/Trades/a%201+b.csv", "file:/land/Trades/a 1+b.csv")], "uri string, path string")
     uri = relative_path(F.col("uri"), "/land/", encoded=True)
