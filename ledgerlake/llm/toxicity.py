@@ -113,13 +113,42 @@ def _bags(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray,
 def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> Model:
     """Fit embeddings and softmax to texts and their 0/1 labels.
 
-    In the first passes each window has its text's label. Then only the window
-    that scores highest in each text stands for it. Without texts of both
-    labels the model scores every text 0.
+    A fifth of the texts stays out of the fit and calibrates its scores. Without
+    texts of both labels the model scores every text 0.
     """
-    empty = Model(np.zeros(settings.buckets, np.float32), -20.0, settings.window)
     if len(set(labels.tolist())) < 2:
-        return empty
+        return Model(np.zeros(settings.buckets, np.float32), -20.0, settings.window)
+    apart = np.random.default_rng(settings.seed).random(len(labels)) < 0.2
+    if len(set(labels[apart].tolist())) < 2 or len(set(labels[~apart].tolist())) < 2:
+        return _fit(texts, labels, settings)
+    model = _fit(texts.filter(pa.array(~apart)), labels[~apart], settings)
+    return _calibrated(model, score_texts(texts.filter(pa.array(apart)), model), labels[apart])
+
+
+def _calibrated(model: Model, scores: np.ndarray, labels: np.ndarray) -> Model:
+    """Scale and shift the model's logits so that scores of new texts are right at both labels alike.
+
+    A text scores as its worst window, so the fit alone says little about where
+    new texts of either label lie. Both labels weigh the same here, however rare
+    toxic texts are.
+    """
+    logit = np.log(np.clip(scores, 1e-13, 1) / np.clip(1 - scores, 1e-13, 1))
+    x = np.stack([logit, np.ones(len(logit))], 1)
+    weight = (len(labels) / 2 / np.bincount(labels, minlength=2))[labels]
+    # the prior of a scale near 1 keeps labels that are cleanly apart from asking for an endless one
+    prior, pull = np.array([1.0, 0.0]), np.diag([1.0, 1e-3])
+    change = prior.copy()
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ change, -30, 30)))
+        slope = x.T @ (weight * (labels - p)) - pull @ (change - prior)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + pull, slope)
+        change = change + np.clip(step, -1, 1)
+    scale, shift = max(0.05, float(change[0])), float(change[1])
+    return Model((model.logits * scale).astype(np.float32), model.bias * scale + shift, model.window)
+
+
+def _fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> Model:
+    """In the first passes each window has its text's label; then only the window that scores highest in each text stands for it."""
     ids, bounds, owner = _bags(texts, settings)
     rng = np.random.default_rng(settings.seed)
     d = settings.dimensions

@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -242,6 +243,17 @@ def test_toxic_stems_are_recognised_in_new_forms():
     assert ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_held_out_toxic_documents_are_caught():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    texts = {r["doc_id"]: r["text"] for r in pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pylist()}
+    known = sorted((r["doc_id"], r["toxic"]) for r in pq.read_table(f"{folder}/labels.parquet").to_pylist() if r["toxic"] is not None and r["doc_id"] in texts)
+    column, labels = pa.array([texts[i] for i, _ in known]), np.array([toxic for _, toxic in known])
+    apart = np.array([zlib.crc32(str(i).encode()) % 5 == 0 for i, _ in known])
+    model = toxicity.train(column.filter(pa.array(~apart)), labels[~apart])
+    caught = toxicity.score_texts(column.filter(pa.array(apart)), model) >= 0.5
+    assert caught[labels[apart] == 1].mean() >= 0.85 and caught[labels[apart] == 0].mean() <= 0.03
+
+
 def test_symbol_noise_is_poor_text():
     good = [prose(k, 80) for k in range(200)]
     poor = [" ".join(w + "***" for w in prose(k, 80).split(" ")) for k in range(200, 400)]
