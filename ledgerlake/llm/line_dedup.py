@@ -9,7 +9,8 @@ these go into the join. Candidates are dropped without a comparison when
 * too few words follow the shared one (positional filter), or
 * 64-bit parity maps of their sets differ in more bits than matching sets can.
 
-The others are compared on their full sets. Each line is first compared with the
+The others are compared on their full sets. Sets are never stored: those of the
+candidates alone are read from the texts again. Each line is first compared with the
 earliest lines that share two of its three minhashes, which settles most copies
 of one passage; only unsettled lines then look for matches by their rare words.
 
@@ -33,6 +34,8 @@ from ledgerlake.llm.tables import Workspace
 
 PARTS = 64
 MINHASHES = 3
+FILTER_BITS = 27
+PART_BITS = 15
 SETTLED = 1 << 30
 
 
@@ -45,7 +48,7 @@ class Settings:
     """
 
     percent: int = 80
-    counters: int = 1 << 20
+    counters: int = 1 << 22
 
 
 def _line_words(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +63,10 @@ def _line_words(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
-    """How often the words of each counter occur in all texts; the result has a fixed size."""
+    """How often the words of each counter occur in all texts, as 8 * log2 of the count; the result has a fixed size.
+
+    Only words that occur once have the value 0.
+    """
     shift = np.uint64(65 - counters.bit_length())
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,15 +74,16 @@ def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
         for part in parts:
             for some in words.slices(part.column(0)):
                 hashes, _ = words.word_hashes(some, words.byte_values(lower=True))
-                total += np.bincount((hashes >> shift).astype(np.int64), minlength=counters)
-        yield packed(enumerate(np.minimum(total, 2**31 - 1).astype(np.int32).reshape(PARTS, -1)))
+                np.add.at(total, (hashes >> shift).astype(np.int64), 1)
+        # larger counts of one task needn't be told apart
+        yield packed(enumerate(np.minimum(total, 2**16 - 1).astype(np.uint16).reshape(PARTS, -1)))
 
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for part in parts:
             for k, counts in zip(part.column(0).to_pylist(), part.column(1)):
-                total[k] = total.get(k, 0) + np.frombuffer(counts.as_py(), np.int32).astype(np.int64)
-        yield packed((k, np.minimum(c, 2**31 - 1).astype(np.int32)) for k, c in total.items())
+                total[k] = total.get(k, 0) + np.frombuffer(counts.as_py(), np.uint16).astype(np.int64)
+        yield packed((k, np.minimum(8 * np.log2(np.maximum(c, 1)), 255).astype(np.uint8)) for k, c in total.items())
 
     def packed(rows) -> pa.RecordBatch:
         rows = list(rows)
@@ -84,55 +91,126 @@ def word_rarity(docs: DataFrame, counters: int) -> np.ndarray:
 
     kind = "part int, counts binary"
     sums = docs.select("text").mapInArrow(count, kind).repartition(PARTS, "part").mapInArrow(add, kind).collect()
-    out = np.zeros((PARTS, counters // PARTS), np.int32)
+    out = np.zeros((PARTS, counters // PARTS), np.uint8)
     for row in sums:
-        out[row["part"]] = np.frombuffer(row["counts"], np.int32)
+        out[row["part"]] = np.frombuffer(row["counts"], np.uint8)
     return out.reshape(-1)
 
 
+def _named_lines(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A slice's word hashes and the line of each; the name, row and position of each line with a word."""
+    hashes, line, row, position = _line_words(part)
+    begins = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(np.append(begins, len(hashes)))
+    nth = np.arange(len(hashes)) - np.repeat(begins, size)
+    mixed = words.mix(hashes + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    name = np.add.reduceat(mixed, begins) if len(begins) else mixed
+    held = line[begins]
+    return hashes, np.repeat(np.arange(len(begins)), size), name.view(np.int64), row[held], position[held]
+
+
+def _distinct(hashes: np.ndarray, line: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's different words, rarest first: their hashes, how often they are ``seen``, and where each line begins."""
+    order = np.lexsort((hashes, seen, line))
+    hashes, line, seen = hashes[order], line[order], seen[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+    return hashes[new], seen[new], np.flatnonzero(np.diff(line[new], prepend=-1))
+
+
+def _leading(hashes: np.ndarray, begins: np.ndarray, size: np.ndarray, alone: np.ndarray, percent: int) -> pa.ListArray:
+    """The words of each line of which a matching line must have one.
+
+    Words that occur once in all texts come first and are left out: no other line
+    has them. The shortest lines match equal sets only, so they meet by a hash of
+    the whole set.
+    """
+    fewest, most = -(-size * percent // 100), size * 100 // percent
+    whole = fewest == most
+    n = np.where(whole, alone == 0, np.maximum(size - fewest + 1 - alone, 0))
+    first = np.cumsum(n) - n
+    out = hashes[np.repeat(begins + alone - first, n) + np.arange(n.sum())]
+    of_set = words.mix(np.add.reduceat(words.mix(hashes), begins))
+    out[first[whole & (n > 0)]] = of_set[whole & (n > 0)]
+    return _lists(_short(out), n)
+
+
 def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame:
-    """Each line with a word: its name, doc_id and position, sorted set, parity map, a few minhashes and how many of its words occur once in all texts."""
+    """Each line with a word: its name, doc_id and position, the size, parity map and a few minhashes of its set, how many of its words occur once in all texts, and its leading words."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     shift = np.uint64(65 - settings.counters.bit_length())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for some in words.slices(part.column(1)):
-                hashes, line, row, position = _line_words(some)
+                hashes, line, name, row, position = _named_lines(some)
                 if len(hashes) == 0:
                     continue
-                begins = np.flatnonzero(np.diff(line, prepend=-1))
-                nth = np.arange(len(hashes)) - np.repeat(begins, np.diff(np.append(begins, len(hashes))))
-                name = np.add.reduceat(words.mix(hashes + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
-                held = line[begins]
-                seen = shared.value[(hashes >> shift).astype(np.int64)]
-                order = np.lexsort((hashes, seen, line))
-                hashes, line, seen = hashes[order], line[order], seen[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-                hashes, line, seen = hashes[new], line[new], seen[new]
-                begins = np.flatnonzero(np.diff(line, prepend=-1))
+                hashes, seen, begins = _distinct(hashes, line, shared.value[(hashes >> shift).astype(np.int64)])
                 size = np.diff(np.append(begins, len(hashes)))
+                alone = np.add.reduceat(seen == 0, begins, dtype=np.int64)
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)
                 least = [np.minimum.reduceat(words.mix(hashes ^ np.uint64(k)), begins) for k in range(1, MINHASHES + 1)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(name.view(np.int64)),
-                        part.column(0).take(pa.array(some.first + row[held])),
-                        pa.array(position[held].astype(np.int32)),
-                        _lists(_short(hashes), size),
+                        pa.array(name),
+                        part.column(0).take(pa.array(some.first + row)),
+                        pa.array(position.astype(np.int32)),
+                        pa.array(size.astype(np.int32)),
                         pa.array(parity.view(np.int64)),
-                        _lists(_short(np.stack(least, 1).ravel()), np.full(len(held), MINHASHES)),
-                        pa.array(np.add.reduceat(seen == 1, begins, dtype=np.int32)),
+                        _lists(_short(np.stack(least, 1).ravel()), np.full(len(name), MINHASHES)),
+                        pa.array(alone.astype(np.int32)),
+                        _leading(hashes, begins, size, alone, settings.percent),
                     ],
-                    names=["line", "doc_id", "position", "words", "parity", "sketch", "alone"],
+                    names=["line", "doc_id", "position", "n", "parity", "sketch", "alone", "leading"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
-        batches, "line long, doc_id long, position int, words array<int>, parity long, sketch array<int>, alone int"
+    return _texts(docs).mapInArrow(
+        batches, "line long, doc_id long, position int, n int, parity long, sketch array<int>, alone int, leading array<int>"
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+
+
+def _sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(line, doc_id, position, words) of the ``chosen`` lines (line, doc_id, position), and perhaps of some more.
+
+    The chosen lines reach the tasks as a bitmap of fixed size. The more of them
+    there are, the more others pass with them.
+    """
+    key = F.col("line").bitwiseXOR(F.col("doc_id")).bitwiseXOR(F.shiftleft(F.col("position").cast("long"), 12))
+    bit = key.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    places = chosen.select(F.shiftright(bit, PART_BITS).alias("part"), bit.bitwiseAND(F.lit((1 << PART_BITS) - 1)).alias("place"))
+    bits = np.zeros((1 << FILTER_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    for row in places.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids = part.column(0).to_numpy()
+            for some in words.slices(part.column(1)):
+                hashes, line, name, row, position = _named_lines(some)
+                doc_id = ids[some.first + row]
+                bit = (name ^ doc_id ^ (position << 12)) & ((1 << FILTER_BITS) - 1)
+                wanted = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                if not wanted.any():
+                    continue
+                there = wanted[line]
+                hashes, _, begins = _distinct(hashes[there], line[there], np.zeros(there.sum(), np.uint8))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(name[wanted]), pa.array(doc_id[wanted]), pa.array(position[wanted].astype(np.int32)),
+                        _lists(_short(hashes), np.diff(np.append(begins, len(hashes)))),
+                    ],
+                    names=["line", "doc_id", "position", "words"],
+                )
+
+    return _texts(docs).mapInArrow(batches, "line long, doc_id long, position int, words array<int>")
+
+
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
@@ -156,15 +234,15 @@ def _candidates(joined: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _matched(found: DataFrame, lines: DataFrame, every: DataFrame, work: Workspace, percent: int) -> DataFrame:
+def _matched(found: DataFrame, lines: DataFrame, docs: DataFrame, work: Workspace, percent: int) -> DataFrame:
     """The later line of each pair whose full sets match, by its name, with the first document that it matches.
 
     Only sets of lines in pairs are looked up.
     """
     pairs = work.write(found)
     chosen = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    chosen = lines.join(chosen, "id").select("id", "line", "first.doc_id", "first.position")
-    sets = work.write(every.join(chosen, ["line", "doc_id", "position"]).select("id", "words", F.struct("doc_id", "position", "line").alias("place")))
+    chosen = work.write(lines.join(chosen, "id").select("id", "line", "first.doc_id", "first.position"))
+    sets = work.write(_sets(docs, chosen).join(chosen, ["line", "doc_id", "position"]).select("id", "words", F.struct("doc_id", "position", "line").alias("place")))
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.struct("words", "place").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.struct("words", "place").alias("y")), "b"
     )
@@ -186,14 +264,8 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     """
     work, percent = Workspace(docs, "line-dedup"), settings.percent
     every = work.write(_lines(docs, settings, word_rarity(docs, settings.counters)))
-    n, alone = F.size("words"), F.col("alone")
-    fewest, most = F.ceil(n * percent / 100 - 1e-9), F.floor(n * 100 / percent + 1e-9)
-    # Words that occur once in all texts come first and are left out: no other line has them.
-    # The shortest lines match equal sets only, so they meet by a hash of the whole set.
-    leading = F.when(fewest != most, F.slice("words", alone + 1, F.greatest(n - fewest + 1 - alone, F.lit(0)).cast("int")))
-    leading = leading.when(alone == 0, F.array(F.hash("words"))).otherwise(F.array().cast("array<int>"))
     lines = work.write(
-        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct(n.alias("n"), "parity", "sketch", "alone", leading.alias("leading")).alias("set"))
+        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct("n", "parity", "sketch", "alone", "leading").alias("set"))
         .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -205,7 +277,7 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "id", "n", "parity")).alias("hub"))
     hubs = hubs.where("holders > 1").select("key", "hub.id", "hub.n", "hub.parity")
     met = alike.select("key", "id", "n", "parity").alias("x").join(hubs.alias("y"), "key")
-    settled = work.write(_matched(_candidates(met, percent), lines, every, work, percent))
+    settled = work.write(_matched(_candidates(met, percent), lines, docs, work, percent))
 
     # A settled line takes part as the earlier one only: its places lie so far below 0 that the positional filter drops it as x.
     # Both sides of the join are then the same narrow rows, which Spark shuffles once.
@@ -219,7 +291,7 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     follow = F.least(F.col("x.n") - x_at, F.col("y.n") - y_at) >= _least_overlap(percent) - F.least(x_at, y_at)
     once = (F.col("x.id") > F.col("y.id")) | (F.col("y.at") < 0)
     met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(once & follow)
-    matched = settled.union(_matched(_candidates(met, percent), lines, every, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
+    matched = settled.union(_matched(_candidates(met, percent), lines, docs, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
 
     verdicts = lines.select("line", "first").join(matched, "line", "left")
     earlier = F.when(F.struct("doc_id", "position") != F.col("first"), F.col("first.doc_id")).otherwise(F.col("match"))
