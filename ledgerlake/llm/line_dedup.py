@@ -48,7 +48,7 @@ class Settings:
     """
 
     percent: int = 80
-    counters: int = 1 << 22
+    counters: int = 1 << 20
 
 
 def _line_words(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,6 +170,18 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
     )
 
 
+def _places(docs: DataFrame) -> DataFrame:
+    """(line, doc_id, position) of each line with a word."""
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for some in words.slices(part.column(1)):
+                _, _, name, row, position = _named_lines(some)
+                columns = [pa.array(name), part.column(0).take(pa.array(some.first + row)), pa.array(position.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["line", "doc_id", "position"])
+
+    return _texts(docs).mapInArrow(batches, "line long, doc_id long, position int")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
@@ -184,7 +196,8 @@ def _sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     bit = key.bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     places = chosen.select(F.shiftright(bit, PART_BITS).alias("part"), bit.bitwiseAND(F.lit((1 << PART_BITS) - 1)).alias("place"))
     bits = np.zeros((1 << FILTER_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
-    for row in places.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
+    # shuffled first, so that each part of the bitmap is made once and not by every task
+    for row in places.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
@@ -263,7 +276,7 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     same line if it is equal.
     """
     work, percent = Workspace(docs, "line-dedup"), settings.percent
-    every = work.write(_lines(docs, settings, word_rarity(docs, settings.counters)))
+    every = _lines(docs, settings, word_rarity(docs, settings.counters))
     lines = work.write(
         every.select("line", F.struct("doc_id", "position").alias("place"), F.struct("n", "parity", "sketch", "alone", "leading").alias("set"))
         .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
@@ -273,10 +286,11 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     # A line whose leading words all occur once matches no other.
     able = lines.where("size(leading) > 0")
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("sketch")[i], F.col("sketch")[j]) for i, j in combinations(range(MINHASHES), 2)])
-    alike = able.select("id", "n", "parity", "first", F.explode(keys).alias("key"))
+    # both sides of the join below use the same columns, so Spark shuffles them once
+    alike = able.select("id", "n", "parity", "first", F.explode(keys).alias("key")).repartition("key")
     hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "id", "n", "parity")).alias("hub"))
-    hubs = hubs.where("holders > 1").select("key", "hub.id", "hub.n", "hub.parity")
-    met = alike.select("key", "id", "n", "parity").alias("x").join(hubs.alias("y"), "key")
+    hubs = hubs.where("holders > 1").select("key", "hub.*")
+    met = alike.alias("x").join(hubs.alias("y"), "key").where(F.col("x.first") > F.col("y.first"))
     settled = work.write(_matched(_candidates(met, percent), lines, docs, work, percent))
 
     # A settled line takes part as the earlier one only: its places lie so far below 0 that the positional filter drops it as x.
@@ -296,7 +310,7 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     verdicts = lines.select("line", "first").join(matched, "line", "left")
     earlier = F.when(F.struct("doc_id", "position") != F.col("first"), F.col("first.doc_id")).otherwise(F.col("match"))
     return (
-        every.select("line", "doc_id", "position").join(verdicts, "line").withColumn("earlier", earlier)
+        _places(docs).join(verdicts, "line").withColumn("earlier", earlier)
         .where("earlier is not null").groupBy("doc_id", "position").agg(F.min("earlier").alias("earlier"))
     )
 
