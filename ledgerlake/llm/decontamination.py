@@ -9,7 +9,8 @@ The candidates are then compared exactly, by the weighted Jaccard similarity of
 their five-word shingles, where a shingle weighs as often as it occurs.
 
 A window that reaches the similarity has a shingle in common with the item, in
-about the same place. So only windows laid over shared shingles are taken.
+about the same place. So only windows laid over shared shingles are taken, and
+each is looked up only among the items it shares a shingle with.
 """
 
 from __future__ import annotations
@@ -76,23 +77,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
         raise ValueError(f"the index finds fingerprints within {3 * BLOCKS - 1} bits at most")
     work = Workspace(docs, "decontamination")
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0).distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "words"))  # items that share this key are only compared once more
     items = work.write(_fingerprinted(items).withColumn("n", F.size("words")).withColumn("shingles", _shingles("words", settings.shingle)))
-    anchors = items.select("n", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
+    anchors = items.select("item", "n", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
 
     texts = docs.select("doc_id", _words("text").alias("words"))
     placed = texts.select("doc_id", F.size("words").alias("size"), F.posexplode(_shingles("words", settings.shingle)).alias("at", "shingle"))
     spans = (
         placed.join(anchors, "shingle")
-        .select("doc_id", "n", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("size") - F.col("n"))).alias("start"))
-        .distinct()
+        .select("doc_id", "n", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("size") - F.col("n"))).alias("start"), "item")
+        .groupBy("doc_id", "start", "n").agg(F.collect_set("item").alias("items"))
     )
-    spans = work.write(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans")))
+    spans = work.write(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "items")).alias("spans")))
 
     window = F.slice("words", F.col("span.start") + 1, F.col("span.n"))
     windows = (
         docs.select("doc_id", "text").join(spans, "doc_id").select("doc_id", _words("text").alias("words"), "spans")
         .select("doc_id", "words", F.explode("spans").alias("span"))
-        .select("doc_id", "span.start", "span.n", window.alias("words")).where("size(words) > 0")
+        .select("doc_id", "span.start", "span.n", "span.items", window.alias("words")).where("size(words) > 0")
     )
     windows = work.write(_fingerprinted(windows).withColumn("shingles", _shingles("words", settings.shingle)))
 
@@ -100,12 +102,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
         F.struct(F.lit(k).alias("block"), _block(k).bitwiseXOR(F.lit(flip)).alias("value"))
         for k in range(BLOCKS) for flip in FLIPS
     ])
-    index = items.select("item_id", "n", F.col("fingerprint").alias("item_print"), F.col("shingles").alias("item_shingles"), F.explode(near).alias("at"))
+    index = items.select("item", "n", F.col("fingerprint").alias("item_print"), F.explode(near).alias("at"))
     own = F.array(*[F.struct(F.lit(k).alias("block"), _block(k).alias("value")) for k in range(BLOCKS)])
     candidates = (
-        windows.select("doc_id", "start", "n", "fingerprint", "shingles", F.explode(own).alias("at")).join(index, ["n", "at"])
+        windows.withColumn("item", F.explode("items"))
+        .select("doc_id", "start", "n", "item", "fingerprint", "shingles", F.explode(own).alias("at")).join(index, ["item", "n", "at"])
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= settings.radius)
-        .dropDuplicates(["doc_id", "start", "n", "item_id", "fingerprint"])
+        .dropDuplicates(["doc_id", "start", "n", "item", "fingerprint"])
+        .join(items.select("item", "n", "item_id", F.col("shingles").alias("item_shingles")), ["item", "n"])
     )
     count = lambda among, x: F.size(F.filter(among, lambda y: y == x))
     both = F.aggregate(
