@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import words
+from ledgerlake.llm.tables import Workspace
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,8 @@ def filter_documents(docs: DataFrame, host: str = "source", settings: Settings =
     docs = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     docs = docs.withColumn("content", F.xxhash64("text"))
     spread = _lines(docs, "content").groupBy("host", "line").agg(F.countDistinct("content").alias("texts"))
-    common = spread.where(F.col("texts") > settings.line_texts).select("host", "line")
+    # a table of its own, so that Spark knows its size and can split a line that very many documents have
+    common = Workspace(docs, "quality-rules").write(spread.where(F.col("texts") > settings.line_texts).select("host", "line"))
     removed = (
         _lines(docs, "doc_id", "content").join(common, ["host", "line"])
         .groupBy("doc_id", "host", "content", "position").agg(F.max("n").alias("n"))  # repeated rows count once
