@@ -105,14 +105,17 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write the pages (page_id, url, html) as archives under ``folder`` and return their paths.
 
     There is one archive for each partition. Tasks that run twice write files
-    of different names, and the returned table names those that count.
+    of different names, and the returned table names those that count. A page
+    without html has an empty payload; one without an id is archived without it.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    owners = (
-        pages.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
-        .agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    )
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    shared = F.octet_length("payload") >= LEAST_SHARED_BYTES
+    # short payloads are never shared; keys of their own keep the many empty ones apart
+    pages = pages.withColumn("digest", F.when(shared, F.sha1("payload")).otherwise(F.concat_ws(" ", F.lit("short"), "page_id", "url")))
+    owners = pages.where(shared).groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("copies"))
+    # a table of its own, so that Spark can split a payload that very many pages have
+    owners = Workspace(pages, "archive-owners").write(owners.where("copies > 1").drop("copies"))
     linked = pages.join(owners, "digest", "left").select(
         "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("owner")), F.col("owner")).alias("refers_to")
     )
