@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _now() -> dt.datetime:
@@ -69,3 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str = "run") -> str:
     """A fresh folder for one run's tables, inside the shared folder."""
     return f"{shared_folder(spark)}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back: it is computed once, survives lost executors, and Spark knows its size."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
