@@ -103,6 +103,16 @@ def _table_rows(classes: DataFrame, count: int) -> DataFrame:
     return classes.select("node", F.explode(keys).alias("key"))
 
 
+def _met(rows: DataFrame) -> DataFrame:
+    """The (key, node) rows whose key several classes have.
+
+    Spark takes the exploded rows to be no larger than the classes, so without
+    the hint it would broadcast them all.
+    """
+    shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    return rows.join(shared.hint("merge"), "key")
+
+
 PARITY = [f"parity{k}" for k in range(4)]
 
 
@@ -159,9 +169,7 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
         .where("member is not null")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    rows = _table_rows(classes, settings.collections)
-    shared_keys = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    met = work.write(rows.join(shared_keys, "key"))
+    met = work.write(_met(_table_rows(classes, settings.collections)))
     candidates = classes.join(met.select("node").distinct(), "node").select("node", "member", "n_shingles")
     sets = work.write(_full_sets(docs, candidates, settings))
     alone = (

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import (
@@ -66,6 +67,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, texts):
     assert near_duplicates.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_of_all_hash_tables_are_never_broadcast(spark):
+    classes = spark.range(100).select(F.col("id").alias("node"), F.array([F.col("id") % (k + 2) for k in range(11)]).alias("collections"))
+    met = near_duplicates._met(near_duplicates._table_rows(classes, 11))
+    assert "BroadcastHashJoin" not in met._jdf.queryExecution().toString()
+    assert met.count() > 0
+
+
 def test_repeated_lines_equal_brute_force(spark, texts):
     docs = documents(spark, texts)
     repeated = line_dedup.repeated_lines(docs)
