@@ -6,8 +6,9 @@ matching lines must then share a word among the first few of each, so only
 these go into the join. Candidates are dropped without a comparison when
 
 * their lengths differ too much,
-* too few words follow the shared one (positional filter), or
-* 64-bit parity maps of their sets differ in more bits than matching sets can.
+* too few words follow the shared one (positional filter),
+* 64-bit parity maps of their sets differ in more bits than matching sets can, or
+* they share too few of their first words for the rest to make up for it.
 
 The others are compared on their full sets. Sets are never stored: those of the
 candidates alone are read from the texts again. Each line is first compared with the
@@ -237,13 +238,25 @@ def _least_overlap(percent: int) -> Column:
     return F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent) - 1e-9)
 
 
-def _candidates(joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ids of the joined lines x and y that may match by length and parity map."""
+def _least_shared(percent: int) -> Column:
+    """How many of their leading words x and y must share to match.
+
+    Of the two lines, take the one whose leading words end first in the order by
+    rarity. The other line has none of these except as a leading word of its own,
+    so all else that they share is among the words that follow in the first line.
+    """
+    follow = F.ceil(F.greatest("x.n", "y.n") * percent / 100 - 1e-9) - 1
+    return _least_overlap(percent) - follow
+
+
+def _candidates(joined: DataFrame, percent: int, times: Column | int = 1) -> DataFrame:
+    """Pairs (a, b) of ids of the joined lines x and y that may match by length and parity map and were joined ``times`` times or more."""
     x, y = F.col("x.n"), F.col("y.n")
     return (
         joined.where(100 * F.least(x, y) >= percent * F.greatest(x, y))
         .where(x + y - F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) >= 2 * _least_overlap(percent))
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).where("a <> b").distinct()
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"), F.lit(times).cast("int").alias("times")).where("a <> b")
+        .groupBy("a", "b").agg(F.count("*").alias("met"), F.max("times").alias("times")).where("met >= times").select("a", "b")
     )
 
 
@@ -290,7 +303,8 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     alike = able.select("id", "n", "parity", "first", F.explode(keys).alias("key")).repartition("key")
     hubs = alike.groupBy("key").agg(F.count("*").alias("holders"), F.min(F.struct("first", "id", "n", "parity")).alias("hub"))
     hubs = hubs.where("holders > 1").select("key", "hub.*")
-    met = alike.alias("x").join(hubs.alias("y"), "key").where(F.col("x.first") > F.col("y.first"))
+    # Spark underrates the size of exploded rows, so both joins are kept from broadcasting them.
+    met = alike.alias("x").join(hubs.alias("y").hint("merge"), "key").where(F.col("x.first") > F.col("y.first"))
     settled = work.write(_matched(_candidates(met, percent), lines, docs, work, percent))
 
     # A settled line takes part as the earlier one only: its places lie so far below 0 that the positional filter drops it as x.
@@ -304,8 +318,8 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     x_at, y_at = F.col("x.at"), F.col("y.at").bitwiseAND(F.lit(SETTLED - 1))
     follow = F.least(F.col("x.n") - x_at, F.col("y.n") - y_at) >= _least_overlap(percent) - F.least(x_at, y_at)
     once = (F.col("x.id") > F.col("y.id")) | (F.col("y.at") < 0)
-    met = rare.alias("x").join(rare.alias("y"), F.col("x.word") == F.col("y.word")).where(once & follow)
-    matched = settled.union(_matched(_candidates(met, percent), lines, docs, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
+    met = rare.alias("x").join(rare.alias("y").hint("merge"), F.col("x.word") == F.col("y.word")).where(once & follow)
+    matched = settled.union(_matched(_candidates(met, percent, _least_shared(percent)), lines, docs, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
 
     verdicts = lines.select("line", "first").join(matched, "line", "left")
     earlier = F.when(F.struct("doc_id", "position") != F.col("first"), F.col("first.doc_id")).otherwise(F.col("match"))

@@ -93,6 +93,16 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     assert left[7].text == texts[7] and left[0].text is None
 
 
+def test_long_lines_need_more_than_one_rare_word_in_common(spark):
+    lines = spark.createDataFrame([(1, 200, 0), (2, 200, 0)], "id long, n int, parity long")
+    met = lines.alias("x").join(lines.alias("y"), F.col("x.id") > F.col("y.id"))
+    assert line_dedup._candidates(met, 80, line_dedup._least_shared(80)).count() == 0
+    # of 100 words, 11 others leave a similarity of 89 / 111, and 12 others one of 88 / 112
+    line = lambda topic, start: " ".join(f"{topic}{k}" for k in range(start, start + 100))
+    docs = documents(spark, [line("a", 0), line("a", 11), line("b", 0), line("b", 12)])
+    assert [(r.doc_id, r.earlier) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 0)]
+
+
 def test_short_lines_survive_the_loss_of_a_shared_line(spark):
     footer = prose(5, 12)
     docs = documents(spark, [footer, "red rose\nblue sea\n" + footer, footer + "\n \n"])
