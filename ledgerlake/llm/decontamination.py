@@ -60,8 +60,29 @@ def _fingerprinted(table: DataFrame) -> DataFrame:
     return hashed.withColumn("fingerprint", F.aggregate(bits, F.lit(0).cast("long"), lambda s, x: s.bitwiseOR(x))).drop("hashes")
 
 
-def _block(k: int) -> Column:
-    return F.shiftrightunsigned("fingerprint", k * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")
+def _blocks() -> Column:
+    """One number for each block of the fingerprint: its place, followed by its bits."""
+    def numbered(k: Column) -> Column:
+        bits = F.call_function("shiftrightunsigned", F.col("fingerprint"), k * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+        return k * (1 << BLOCK_BITS) + bits.cast("int")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), numbered)
+
+
+def _near_items(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Look each window up in the index of the items, among those it shares a shingle with.
+
+    Spark takes the exploded index for as small as the items and would build it
+    whole on the driver, so it is shuffled.
+    """
+    near = F.flatten(F.transform(_blocks(), lambda at: F.transform(F.lit(FLIPS), lambda flip: at.bitwiseXOR(flip))))
+    index = items.select("item", "n", F.col("fingerprint").alias("item_print"), F.explode(near).alias("at")).hint("merge")
+    return (
+        windows.select("doc_id", "start", "n", "fingerprint", F.explode("items").alias("item"))
+        .select("*", F.explode(_blocks()).alias("at")).join(index, ["item", "n", "at"])
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius)
+        .select("doc_id", "start", "n", "item", "fingerprint").distinct()
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -98,17 +119,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     )
     windows = work.write(_fingerprinted(windows).withColumn("shingles", _shingles("words", settings.shingle)))
 
-    near = F.array(*[
-        F.struct(F.lit(k).alias("block"), _block(k).bitwiseXOR(F.lit(flip)).alias("value"))
-        for k in range(BLOCKS) for flip in FLIPS
-    ])
-    index = items.select("item", "n", F.col("fingerprint").alias("item_print"), F.explode(near).alias("at"))
-    own = F.array(*[F.struct(F.lit(k).alias("block"), _block(k).alias("value")) for k in range(BLOCKS)])
     candidates = (
-        windows.withColumn("item", F.explode("items"))
-        .select("doc_id", "start", "n", "item", "fingerprint", "shingles", F.explode(own).alias("at")).join(index, ["item", "n", "at"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= settings.radius)
-        .dropDuplicates(["doc_id", "start", "n", "item", "fingerprint"])
+        _near_items(windows, items, settings.radius)
+        .join(windows.select("doc_id", "start", "n", "fingerprint", "shingles"), ["doc_id", "start", "n", "fingerprint"])
         .join(items.select("item", "n", "item_id", F.col("shingles").alias("item_shingles")), ["item", "n"])
     )
     count = lambda among, x: F.size(F.filter(among, lambda y: y == x))

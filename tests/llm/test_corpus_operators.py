@@ -74,6 +74,17 @@ def test_rows_of_all_hash_tables_are_never_broadcast(spark):
     assert met.count() > 0
 
 
+def test_index_of_benchmark_items_is_never_broadcast(spark):
+    items = spark.range(50).select(F.col("id").alias("item"), F.lit(9).alias("n"), F.xxhash64("id").alias("fingerprint"))
+    windows = items.select(
+        F.col("item").alias("doc_id"), F.lit(0).alias("start"), "n", F.array("item").alias("items"),
+        F.col("fingerprint").bitwiseXOR(F.lit(0x0707070707070703)).alias("fingerprint"),  # 23 bits away, and two in the last block
+    )
+    near = decontamination._near_items(windows, items, 23)
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().toString()
+    assert sorted((r.doc_id, r.item) for r in near.collect()) == [(i, i) for i in range(50)]
+
+
 def test_repeated_lines_equal_brute_force(spark, texts):
     docs = documents(spark, texts)
     repeated = line_dedup.repeated_lines(docs)
