@@ -218,3 +218,24 @@ def test_load_history_reports(spark, tmp_path):
     summary = {r.feed_name: (r.pending_files, r.file_names, r.loaded_names) for r in monitoring.pending_file_summary(spark, str(tmp_path)).collect()}
     assert summary == {"TRADES": (2, ["b.csv", "c.csv"], 2), "ACCOUNTS": (1, ["d.csv"], 0)}
     assert {r.job_id for r in monitoring.unfinished_runs(spark, str(tmp_path)).collect()} == {"3", "5"}
+
+
+def test_duplicate_keys_count_payloads_without_shuffling_them(spark, tmp_path):
+    for feed, spec in FEEDS.items():
+        columns = [*spec.column_names, "source_file", "file_row"]
+        rows = []
+        if feed == "accounts":
+            rows = [
+                {"account_id": "A1", "customer_id": "C", "account_number": None},
+                {"account_id": "A1", "customer_id": "C", "account_number": None},  # the same payload again
+                {"account_id": "A1", "customer_id": None, "account_number": "C"},
+                {"account_id": "A1", "customer_id": "C", "account_number": ""},
+                {"account_id": "A1", "customer_id": "C-", "account_number": None, "updated_at": "u"},
+                {"account_id": "A2"},
+            ]
+        rows = [{"source_file": f"f{k % 2}", "file_row": k} | r for k, r in enumerate(rows)]
+        schema = ", ".join(f"{c} {'long' if c == 'file_row' else 'string'}" for c in columns)
+        spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], schema).write.parquet(f"{tmp_path}/{spec.raw_table}.parquet")
+    report = monitoring.duplicate_key_report(spark, str(tmp_path))
+    assert [tuple(r) for r in report.collect()] == [("accounts", "A1", 5, 2, 4, 1)]
+    assert "struct" not in report._jdf.queryExecution().optimizedPlan().toString()
