@@ -7,7 +7,8 @@ these go into the join. Candidates are dropped without a comparison when
 
 * their lengths differ too much,
 * too few words follow the shared one (positional filter),
-* 64-bit parity maps of their sets differ in more bits than matching sets can, or
+* parity maps of their sets (64 bits, 128 for long lines) differ in more bits than
+  matching sets can, or
 * they share too few of their first words for the rest to make up for it.
 
 The others are compared on their full sets. Sets are never stored: those of the
@@ -38,6 +39,9 @@ MINHASHES = 3
 FILTER_BITS = 27
 PART_BITS = 15
 SETTLED = 1 << 30
+#: From this many different words on, lines have a second parity map, of the half of their words
+#: with a certain hash bit: one map of 64 bits can't tell two unrelated long lines apart.
+LONG_LINE = 80
 
 
 @dataclass(frozen=True)
@@ -137,7 +141,7 @@ def _leading(hashes: np.ndarray, begins: np.ndarray, size: np.ndarray, alone: np
 
 
 def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame:
-    """Each line with a word: its name, doc_id and position, the size, parity map and a few minhashes of its set, how many of its words occur once in all texts, and its leading words."""
+    """Each line with a word: its name, doc_id and position, the size, parity maps and a few minhashes of its set, how many of its words occur once in all texts, and its leading words."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     shift = np.uint64(65 - settings.counters.bit_length())
 
@@ -151,6 +155,7 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
                 size = np.diff(np.append(begins, len(hashes)))
                 alone = np.add.reduceat(seen == 0, begins, dtype=np.int64)
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)
+                upper = np.where(hashes & np.uint64(64) > 0, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0))
                 least = [np.minimum.reduceat(words.mix(hashes ^ np.uint64(k)), begins) for k in range(1, MINHASHES + 1)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -159,15 +164,16 @@ def _lines(docs: DataFrame, settings: Settings, rarity: np.ndarray) -> DataFrame
                         pa.array(position.astype(np.int32)),
                         pa.array(size.astype(np.int32)),
                         pa.array(parity.view(np.int64)),
+                        pa.array(np.bitwise_xor.reduceat(upper, begins).view(np.int64), mask=size < LONG_LINE),
                         _lists(_short(np.stack(least, 1).ravel()), np.full(len(name), MINHASHES)),
                         pa.array(alone.astype(np.int32)),
                         _leading(hashes, begins, size, alone, settings.percent),
                     ],
-                    names=["line", "doc_id", "position", "n", "parity", "sketch", "alone", "leading"],
+                    names=["line", "doc_id", "position", "n", "parity", "upper", "sketch", "alone", "leading"],
                 )
 
     return _texts(docs).mapInArrow(
-        batches, "line long, doc_id long, position int, n int, parity long, sketch array<int>, alone int, leading array<int>"
+        batches, "line long, doc_id long, position int, n int, parity long, upper long, sketch array<int>, alone int, leading array<int>"
     )
 
 
@@ -249,6 +255,13 @@ def _least_shared(percent: int) -> Column:
     return _least_overlap(percent) - follow
 
 
+def _alike_in_halves(percent: int) -> Column:
+    """Whether x and y may match by the parity maps of both halves of their words; true unless both are long lines."""
+    whole, upper = F.col("x.parity").bitwiseXOR(F.col("y.parity")), F.col("x.upper").bitwiseXOR(F.col("y.upper"))
+    apart = F.bit_count(upper) + F.bit_count(whole.bitwiseXOR(upper))
+    return upper.isNull() | (F.col("x.n") + F.col("y.n") - apart >= 2 * _least_overlap(percent))
+
+
 def _candidates(joined: DataFrame, percent: int, times: Column | int = 1) -> DataFrame:
     """Pairs (a, b) of ids of the joined lines x and y that may match by length and parity map and were joined ``times`` times or more."""
     x, y = F.col("x.n"), F.col("y.n")
@@ -291,7 +304,7 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     work, percent = Workspace(docs, "line-dedup"), settings.percent
     every = _lines(docs, settings, word_rarity(docs, settings.counters))
     lines = work.write(
-        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct("n", "parity", "sketch", "alone", "leading").alias("set"))
+        every.select("line", F.struct("doc_id", "position").alias("place"), F.struct("n", "parity", "upper", "sketch", "alone", "leading").alias("set"))
         .groupBy("line").agg(F.min("place").alias("first"), F.first("set").alias("set")).select("line", "first", "set.*")
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -312,13 +325,13 @@ def repeated_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFram
     place = F.col("at") + F.col("alone") - F.when(F.col("settled"), SETTLED).otherwise(0)
     rare = (
         able.join(settled.select("line", F.lit(True).alias("settled")), "line", "left")
-        .select("id", "n", "parity", "alone", "settled", F.posexplode("leading").alias("at", "word"))
-        .select("word", "id", "n", "parity", place.alias("at"))
+        .select("id", "n", "parity", "upper", "alone", "settled", F.posexplode("leading").alias("at", "word"))
+        .select("word", "id", "n", "parity", "upper", place.alias("at"))
     )
     x_at, y_at = F.col("x.at"), F.col("y.at").bitwiseAND(F.lit(SETTLED - 1))
     follow = F.least(F.col("x.n") - x_at, F.col("y.n") - y_at) >= _least_overlap(percent) - F.least(x_at, y_at)
     once = (F.col("x.id") > F.col("y.id")) | (F.col("y.at") < 0)
-    met = rare.alias("x").join(rare.alias("y").hint("merge"), F.col("x.word") == F.col("y.word")).where(once & follow)
+    met = rare.alias("x").join(rare.alias("y").hint("merge"), F.col("x.word") == F.col("y.word")).where(once & follow & _alike_in_halves(percent))
     matched = settled.union(_matched(_candidates(met, percent, _least_shared(percent)), lines, docs, work, percent)).groupBy("line").agg(F.min("match").alias("match"))
 
     verdicts = lines.select("line", "first").join(matched, "line", "left")

@@ -114,6 +114,18 @@ def test_long_lines_need_more_than_one_rare_word_in_common(spark):
     assert [(r.doc_id, r.earlier) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 0)]
 
 
+def test_long_lines_with_other_words_are_no_candidates(spark):
+    # made-up lines of 200 words each; the first two differ in 20 words
+    line = lambda start: " ".join(f"word{k}" for k in range(start, start + 200))
+    docs = documents(spark, [line(0), line(10), line(1000), line(2000), line(3000)])
+    settings = line_dedup.Settings()
+    lines = line_dedup._lines(docs, settings, line_dedup.word_rarity(docs, settings.counters)).withColumnRenamed("doc_id", "id").localCheckpoint()
+    met = lines.alias("x").join(lines.alias("y"), F.col("x.id") > F.col("y.id"))
+    assert line_dedup._candidates(met, 80).count() > 1
+    alike = met.where(line_dedup._alike_in_halves(80))
+    assert [tuple(r) for r in line_dedup._candidates(alike, 80).collect()] == [(1, 0)]
+
+
 def test_short_lines_survive_the_loss_of_a_shared_line(spark):
     footer = prose(5, 12)
     docs = documents(spark, [footer, "red rose\nblue sea\n" + footer, footer + "\n \n"])
