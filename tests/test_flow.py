@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import percentage, share_of
 from ledgerlake.sources.landing import relative_path
 from ledgerlake.streaming import flow
+from ledgerlake.streaming.silver_stream import SilverStreamPaths, change_schema, clean_micro_batch
 from ledgerlake.streaming.tables import write_version
 
 
@@ -50,3 +51,12 @@ def test_shares_and_percentages_are_exact(spark):
     for (part, whole, amount), row in zip(rows[:2], got):
         assert abs(row.s - Decimal(part) * Decimal(amount) / Decimal(whole)) < Decimal("1e-15")
     assert [r.p for r in got] == [Decimal("42.8571"), Decimal("-83.3333"), None]
+
+
+def test_a_small_change_set_is_cleaned_into_one_file(spark, tmp_path):
+    schema = change_schema("trades")
+    rows = [tuple({"change_type": "INSERT", "trade_id": f"T{i}", "_epoch": 0}.get(c) for c in schema.names) for i in range(50)]
+    paths = SilverStreamPaths("/none", f"{tmp_path}/silver", f"{tmp_path}/rejects", "/none")
+    clean_micro_batch(spark, spark.createDataFrame(rows, schema), 0, "trades", paths)
+    rejects = spark.read.parquet(paths.rejects)
+    assert rejects.count() == 50 and len(rejects.inputFiles()) == 1
