@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -53,6 +54,22 @@ def test_shares_and_percentages_are_exact(spark):
     assert [r.p for r in got] == [Decimal("42.8571"), Decimal("-83.3333"), None]
 
 
+def test_drain_asks_all_streams_at_once():
+    class Stream:
+        """Answers only while every other stream is asked, too."""
+
+        together = Barrier(3)
+        asked = 0
+
+        def processAllAvailable(self):
+            self.together.wait(timeout=10)
+            self.asked += 1
+
+    streams = [Stream(), Stream(), Stream()]
+    flow.drain(streams)
+    assert [q.asked for q in streams] == [2, 2, 2]
+
+
 def test_a_small_change_set_is_cleaned_into_one_file(spark, tmp_path):
     schema = change_schema("trades")
     rows = [tuple({"change_type": "INSERT", "trade_id": f"T{i}", "_epoch": 0}.get(c) for c in schema.names) for i in range(50)]
